@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import clean, labels
+from listenlab.operators import clean, evaluate, labels, recommend
 from listenlab.sources.tables import profile_long, read_table
 
 
@@ -109,3 +109,93 @@ def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-coverage counts of the raw exports."""
     listens, tracks, artists, af = _t(spark, base_dir, "listens", "tracks", "artists", "audio_features")
     return labels.catalog_coverage(listens, tracks, artists, af)
+
+
+# -- evaluation of scored holdout rows --------------------------------------
+
+def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model confusion counts, empty cells included."""
+    (scored,) = _t(spark, base_dir, "holdout_scores")
+    return evaluate.confusion_matrix(scored)
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model, per class and averaged precision, recall and F1."""
+    (scored,) = _t(spark, base_dir, "holdout_scores")
+    return evaluate.classification_report(scored)
+
+
+def summary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model accuracy and averaged metrics."""
+    (scored,) = _t(spark, base_dir, "holdout_scores")
+    return evaluate.summary_metrics(scored)
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model ROC AUC of the class-1 score."""
+    (scored,) = _t(spark, base_dir, "holdout_scores")
+    return evaluate.roc_auc(scored)
+
+
+def select_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The candidate with the best macro F1."""
+    (scored,) = _t(spark, base_dir, "holdout_scores")
+    return evaluate.select_best_model(scored)
+
+
+def model_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model comparison report, one row per candidate."""
+    (scored,) = _t(spark, base_dir, "holdout_scores")
+    return evaluate.model_report(scored)
+
+
+# -- recommenders -----------------------------------------------------------
+
+def standardize_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """z-scored content features of every complete catalogue track."""
+    (tracks,) = _t(spark, base_dir, "tracks")
+    return recommend.standardize_catalog(tracks)
+
+
+def liked_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request, the mean z-vector of its known liked tracks."""
+    requests, tracks = _t(spark, base_dir, "like_requests", "tracks")
+    cat = recommend.content_catalogue(tracks)
+    zcat = recommend.standardize(cat, recommend.fit_moments(cat))
+    return recommend.liked_centroid(requests, zcat)
+
+
+def recommend_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request, the 20 tracks closest to the liked centroid."""
+    requests, tracks = _t(spark, base_dir, "like_requests", "tracks")
+    return recommend.content_scores(requests, tracks, k=20)
+
+
+def interaction_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sparse listener-by-track play counts."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return recommend.interaction_matrix(listens)
+
+
+def user_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cosine similarity of listeners sharing a track."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return recommend.user_similarity(listens)
+
+
+def recommend_collaborative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request, the 20 best unplayed tracks by similar listeners' plays."""
+    requests, listens = _t(spark, base_dir, "like_requests", "listens")
+    return recommend.recommend_collaborative(requests, listens, k=20)
+
+
+def recommend_all_users_collaborative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best unplayed tracks for every listener."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return recommend.recommend_all_users(listens, k=20)
+
+
+def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hybrid content and collaborative ranking per request."""
+    requests, tracks, listens = _t(spark, base_dir, "like_requests", "tracks", "listens")
+    return recommend.recommend_hybrid(requests, tracks, listens, k=20)
