@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import clean, evaluate, labels, recommend
+from listenlab.operators import clean, evaluate, ingest, labels, recommend
 from listenlab.sources.tables import profile_long, read_table
 
 
@@ -199,3 +199,77 @@ def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hybrid content and collaborative ranking per request."""
     requests, tracks, listens = _t(spark, base_dir, "like_requests", "tracks", "listens")
     return recommend.recommend_hybrid(requests, tracks, listens, k=20)
+
+
+# -- ingest of landed responses ---------------------------------------------
+
+def quarantine_bad_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable landed responses with their reason."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.quarantine_bad_responses(responses)
+
+
+def dedup_landed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed responses with re-landings collapsed."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.dedup_landed_responses(responses)
+
+
+def normalize_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile row per account."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.normalize_users(responses)
+
+
+def normalize_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rows from landed track lookups."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.normalize_tracks(responses)
+
+
+def normalize_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist rows from landed artist lookups."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.normalize_artists(responses)
+
+
+def top_items_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranks 101-150 of every user's medium-term top tracks and artists."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.top_items_slice(responses)
+
+
+def lookup_top_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue records of tracks in the top slices."""
+    responses, tracks = _t(spark, base_dir, "api_responses", "tracks")
+    return ingest.lookup_top_tracks(responses, tracks)
+
+
+def lookup_top_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist records of artists in the top slices."""
+    responses, artists = _t(spark, base_dir, "api_responses", "artists")
+    return ingest.lookup_top_artists(responses, artists)
+
+
+def flatten_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per playlist entry."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.flatten_playlists(responses)
+
+
+def recently_played_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's 50 latest distinct plays."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return ingest.recently_played_latest(listens, limit=50)
+
+
+def playlist_audio_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Playlist entries with their audio features."""
+    responses, af = _t(spark, base_dir, "api_responses", "audio_features")
+    return ingest.playlist_audio_export(responses, af)
+
+
+def collect_landed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw play table built from landed recently-played responses."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return ingest.collect_plays(responses)
