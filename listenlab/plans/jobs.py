@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import clean, evaluate, ingest, labels, recommend
+from listenlab.operators import clean, evaluate, ingest, labels, profile, recommend
 from listenlab.sources.tables import profile_long, read_table
 
 
@@ -273,3 +273,53 @@ def collect_landed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw play table built from landed recently-played responses."""
     (responses,) = _t(spark, base_dir, "api_responses")
     return ingest.collect_plays(responses)
+
+
+# -- profiling --------------------------------------------------------------
+
+def table_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column of the track export: type and non-null count."""
+    (tracks,) = _t(spark, base_dir, "tracks")
+    return profile.table_info(tracks)
+
+
+def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of the numeric audio features."""
+    (af,) = _t(spark, base_dir, "audio_features")
+    return profile.describe_numeric(af, profile.AUDIO_NUMERIC)
+
+
+def describe_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and most frequent value of every text and boolean track column."""
+    (tracks,) = _t(spark, base_dir, "tracks")
+    return profile.describe_categorical(tracks)
+
+
+def histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty-bin distributions of popularity and eight audio features."""
+    tracks, af = _t(spark, base_dir, "tracks", "audio_features")
+    return profile.histogram(profile.distribution_values(tracks, af))
+
+
+def kde_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density curves of popularity and eight audio features."""
+    tracks, af = _t(spark, base_dir, "tracks", "audio_features")
+    return profile.kde_curve(profile.distribution_values(tracks, af))
+
+
+def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise Pearson correlations of the numeric audio features."""
+    (af,) = _t(spark, base_dir, "audio_features")
+    return profile.correlation_matrix(af, profile.AUDIO_NUMERIC)
+
+
+def approx_feature_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of the numeric audio features."""
+    (af,) = _t(spark, base_dir, "audio_features")
+    return profile.approx_quartiles(af, profile.AUDIO_NUMERIC)
+
+
+def approx_distinct_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct listeners per track."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return profile.approx_distinct_listeners(listens)
