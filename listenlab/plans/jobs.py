@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import clean, evaluate, ingest, labels, profile, recommend
+from listenlab.operators import clean, evaluate, ingest, labels, prepare, profile, recommend
 from listenlab.sources.tables import profile_long, read_table
 
 
@@ -323,3 +323,43 @@ def approx_distinct_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct listeners per track."""
     (listens,) = _t(spark, base_dir, "listens")
     return profile.approx_distinct_listeners(listens)
+
+
+# -- training preparation ---------------------------------------------------
+
+def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per preference class with trainability flags."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return prepare.class_balance(prepare.pair_rows(listens))
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balanced class weights of the preference target."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return prepare.class_weights(prepare.pair_rows(listens))
+
+
+def random_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded exact 80/20 split of the per-listener track rows."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return prepare.random_split(prepare.pair_rows(listens), 0.2, seed=42)
+
+
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded 70/30 split keeping class shares."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return prepare.stratified_split(prepare.pair_rows(listens), 0.3, seed=42)
+
+
+def median_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training features with nulls replaced by their medians."""
+    listens, tracks, artists = _t(spark, base_dir, "listens", "tracks", "artists")
+    rows = labels.training_table(listens, tracks, artists)
+    out = prepare.median_impute(rows, labels.TRAINING_FEATURES)
+    return out.select("user_id", "track_id", *labels.TRAINING_FEATURES)
+
+
+def one_hot_audio_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator slots of mode, key and time signature per analysed track."""
+    (af,) = _t(spark, base_dir, "audio_features")
+    return prepare.one_hot_slots(af)
