@@ -276,3 +276,39 @@ SELECT
   (SELECT count(*) FROM cat WHERE track_id IN (SELECT track_id FROM audio_features)) AS n_tracks_with_features,
   (SELECT count(*) FROM cat WHERE track_id IN (SELECT track_id FROM listens WHERE track_id IS NOT NULL)) AS n_tracks_played
 """
+
+
+AUDIO_NUMERIC_FEATURES = ["danceability", "energy", "acousticness", "instrumentalness", "liveness",
+                          "speechiness", "valence", "tempo", "loudness"]
+ITEM_NUMERIC = AUDIO_NUMERIC_FEATURES + ["popularity", "followers", "popularity_artist"]
+ITEM_CATEGORICAL = ["mode", "key", "time_signature"]
+
+
+def conform_features(tracks: DataFrame, artists: DataFrame, audio_features: DataFrame) -> DataFrame:
+    """The item model's fifteen features per catalogue track, gaps filled.
+
+    Numeric features become double with 0 for missing or unmatched values;
+    categorical ones become the decimal text of the stored integer, or UNK.
+    """
+    items = dedup_tracks(tracks).select("track_id", "popularity",
+                                        first_list_entry("artist_ids").alias("_artist"))
+    art = dedup_artists(artists).select(F.col("artist_id").alias("_artist"), "followers", "popularity_artist")
+    af = audio_features.select("track_id", *AUDIO_NUMERIC_FEATURES, *ITEM_CATEGORICAL)
+    joined = items.join(art, "_artist", "left").join(af, "track_id", "left")
+    return joined.select(
+        "track_id",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ITEM_NUMERIC],
+        *[F.coalesce(F.col(c).cast("string"), F.lit("UNK")).alias(c) for c in ITEM_CATEGORICAL])
+
+
+CONFORM_FEATURES_SQL = f"""
+SELECT t.track_id,
+       {", ".join(f"coalesce(CAST(f.{c} AS DOUBLE), 0.0) AS {c}" for c in AUDIO_NUMERIC_FEATURES)},
+       coalesce(CAST(t.popularity AS DOUBLE), 0.0) AS popularity,
+       coalesce(CAST(a.followers AS DOUBLE), 0.0) AS followers,
+       coalesce(CAST(a.popularity_artist AS DOUBLE), 0.0) AS popularity_artist,
+       {", ".join(f"coalesce(CAST(f.{c} AS VARCHAR), 'UNK') AS {c}" for c in ITEM_CATEGORICAL)}
+FROM {FIRST_TRACKS} t
+LEFT JOIN {FIRST_ARTISTS} a ON a.artist_id = {RAW_ARTIST.replace("artist_ids", "t.artist_ids")}
+LEFT JOIN audio_features f ON f.track_id = t.track_id
+"""

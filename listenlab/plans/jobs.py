@@ -363,3 +363,9 @@ def one_hot_audio_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator slots of mode, key and time signature per analysed track."""
     (af,) = _t(spark, base_dir, "audio_features")
     return prepare.one_hot_slots(af)
+
+
+def conform_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The item model's fifteen filled features per catalogue track."""
+    tracks, artists, af = _t(spark, base_dir, "tracks", "artists", "audio_features")
+    return labels.conform_features(tracks, artists, af)
