@@ -369,3 +369,11 @@ def conform_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The item model's fifteen filled features per catalogue track."""
     tracks, artists, af = _t(spark, base_dir, "tracks", "artists", "audio_features")
     return labels.conform_features(tracks, artists, af)
+
+
+# -- catalogue maintenance --------------------------------------------------
+
+def merge_track_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert fetched track snapshots into the current catalogue, day by day."""
+    from listenlab.plans.catalogue import merge_track_snapshots as run
+    return run(spark, base_dir)
