@@ -186,24 +186,24 @@ def kde_curve(values: DataFrame, points: int = KDE_POINTS, bins: int = BINS) ->
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair (self included) on pairwise-complete rows.
 
-    Null with fewer than two complete rows or zero variance. One global
-    aggregate computes all pairs; its buffers have a fixed size.
+    Null with fewer than two complete rows or zero variance. Each row is
+    expanded into its column pairs inside the scan stage and the moments
+    are aggregated per pair with fixed-size partial buffers, so only one row
+    per pair and partition is shuffled.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"r{i}"))
-    row = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{i}").alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{i}").alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b",
-                                                                        F.col("e.r").cast("double").alias("r"))
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])).alias("p")).select("p.*")
+    complete = expanded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = complete.groupBy("col_a", "col_b").agg(
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"))
+    names = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    half = names.join(stats, ["col_a", "col_b"], "left")
+    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return half.unionByName(mirrored).select("col_a", "col_b", F.col("r").cast("double").alias("r"))
 
 
 def approx_distinct_listeners(listens: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlab.operators import clean, evaluate, ingest, labels, recommend
+from listenlab.operators import clean, evaluate, ingest, labels, profile, recommend
 from listenlab.plans.jobs import _t
 from listenlab.session import output_dir
 from listenlab.sources.tables import profile_long, write_table
@@ -111,3 +111,23 @@ def recommend_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     requests, tracks, listens = _t(spark, base_dir, "like_requests", "tracks", "listens")
     out = recommend.recommend_hybrid(requests, tracks, listens, k=20)
     return _land(spark, out, "recommend", "requests")
+
+
+def profile_track_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile the track export with its audio features in one run.
+
+    The catalogue (earliest snapshot per track) is left-joined to its audio
+    features; column info, numeric and categorical summaries, histograms,
+    density curves and correlations are written under
+    ``output_dir(spark, "profile")``. Returns the numeric summary.
+    """
+    tracks, af = _t(spark, base_dir, "tracks", "audio_features")
+    table = clean.dedup_tracks(tracks).join(af, "track_id", "left")
+    numeric = ["duration_ms", "popularity", *profile.AUDIO_NUMERIC]
+    values = profile.distribution_values(tracks, af)
+    _land(spark, profile.table_info(table), "profile", "table_info")
+    _land(spark, profile.describe_categorical(table), "profile", "describe_categorical")
+    _land(spark, profile.histogram(values), "profile", "histogram")
+    _land(spark, profile.kde_curve(values), "profile", "kde_curve")
+    _land(spark, profile.correlation_matrix(table, numeric), "profile", "correlation_matrix")
+    return _land(spark, profile.describe_numeric(table, numeric), "profile", "describe_numeric")
