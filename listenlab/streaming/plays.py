@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listenlab.functions.columns import utc_hour_start
 from listenlab.sources.landed import play_rows, quarantine_reason
-from listenlab.sources.tables import read_table
+from listenlab.sources.tables import table_path
 from listenlab.sources.upsert import read_if_exists, upsert_partitions
 from listenlab.session import output_dir
 
@@ -26,12 +26,21 @@ USER_BUCKETS = 64
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read table ``name`` of ``base_dir`` as a file stream with its batch schema."""
-    schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read table ``name`` of ``base_dir`` as a file stream with its batch schema.
+
+    A table stored as a folder of Parquet files is streamed file by file as
+    files land in it; a table stored as one file is streamed from its folder
+    with a name filter.
+    """
+    path = table_path(base_dir, name)
+    batch = spark.read.parquet(path)
+    single_file = [f.rstrip("/").split("/")[-1] for f in batch.inputFiles()] == [f"{name}.parquet"]
+    reader = spark.readStream.schema(batch.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
 
 
 def stream_home(spark: SparkSession, job: str, base_dir: str) -> str:
