@@ -38,13 +38,24 @@ def last_per_key(df: DataFrame, key: str, order: str = "fetched_at") -> DataFram
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def dedup_tracks(tracks: DataFrame) -> DataFrame:
-    """The earliest-fetched snapshot of every track (null IDs dropped)."""
+def dedup_tracks(tracks: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The earliest-fetched snapshot of every track (null IDs dropped).
+
+    With ``columns`` only those (plus the key and ``fetched_at``) are read and
+    carried; rows tied on the earliest ``fetched_at`` are identical, so the
+    result is the same projection of the full de-duplication.
+    """
+    if columns is not None:
+        keep = ["track_id", *[c for c in columns if c not in ("track_id", "fetched_at")], "fetched_at"]
+        tracks = tracks.select(*keep)
     return first_per_key(tracks, "track_id", "fetched_at")
 
 
-def dedup_artists(artists: DataFrame) -> DataFrame:
+def dedup_artists(artists: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The earliest-fetched snapshot of every artist (null IDs dropped)."""
+    if columns is not None:
+        keep = ["artist_id", *[c for c in columns if c not in ("artist_id", "fetched_at")], "fetched_at"]
+        artists = artists.select(*keep)
     return first_per_key(artists, "artist_id", "fetched_at")
 
 
@@ -66,7 +77,7 @@ def with_primary_artist(tracks: DataFrame, tolerant: bool = True,
 
 def primary_artist(tracks: DataFrame) -> DataFrame:
     """Per catalogue track: its artist list and tolerant primary artist ID."""
-    items = with_primary_artist(dedup_tracks(tracks), tolerant=True)
+    items = with_primary_artist(dedup_tracks(tracks, ["artist_ids"]), tolerant=True)
     return items.select("track_id", "artist_ids", "primary_artist_id")
 
 
@@ -77,7 +88,7 @@ def temporal_features(listens: DataFrame) -> DataFrame:
 
 def track_features(tracks: DataFrame) -> DataFrame:
     """Model-ready track columns of the catalogue (one row per track)."""
-    items = dedup_tracks(tracks)
+    items = dedup_tracks(tracks, ["duration_ms", "popularity", "explicit", "album_release_date", "artist_ids"])
     return items.select(
         "track_id", "duration_ms", "popularity",
         bool_to_int("explicit").alias("explicit"),

@@ -122,7 +122,7 @@ def _top_ids(responses: DataFrame, entity: str) -> DataFrame:
 def lookup_top_tracks(responses: DataFrame, tracks: DataFrame) -> DataFrame:
     """Catalogue records of the distinct tracks in any user's top-track slice."""
     ids = _top_ids(responses, "tracks")
-    cat = dedup_tracks(tracks)
+    cat = dedup_tracks(tracks, ["track_name", "popularity", "duration_ms"])
     return (cat.join(ids, cat["track_id"] == ids["_id"], "left_semi")
             .select("track_id", "track_name", "popularity", "duration_ms"))
 

@@ -85,7 +85,7 @@ def taste_profile(labelled: DataFrame, by: list[str] | None = None) -> DataFrame
 
 def catalogue_preference(tracks: DataFrame, listens: DataFrame, threshold: int = 2) -> DataFrame:
     """Catalogue tracks labelled by their count of distinct plays."""
-    items = dedup_tracks(tracks)
+    items = dedup_tracks(tracks, ["popularity", "duration_ms", "explicit"]).drop("fetched_at")
     return preference_labels(items, dedup_listens(listens), threshold)
 
 
@@ -94,7 +94,7 @@ def taste_profile_by_user(tracks: DataFrame, listens: DataFrame, threshold: int
     per_pair = (dedup_listens(listens).where(F.col("track_id").isNotNull())
                 .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n")))
     liked = per_pair.where(F.col("n") >= threshold)
-    items = dedup_tracks(tracks).select("track_id", "popularity", "duration_ms")
+    items = dedup_tracks(tracks, ["popularity", "duration_ms"]).select("track_id", "popularity", "duration_ms")
     joined = liked.join(items, "track_id", "inner")
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_preferred"),
@@ -125,12 +125,13 @@ def training_table(listens: DataFrame, tracks: DataFrame, artists: DataFrame) ->
     ``listen_count`` is left out because it defines the target.
     """
     base = user_track_stats(listens).drop("listen_count")
-    trk = dedup_tracks(tracks).select(
+    trk = dedup_tracks(tracks, ["duration_ms", "popularity", "explicit", "album_release_date",
+                                "artist_ids"]).select(
         "track_id", "duration_ms", "popularity",
         bool_to_int("explicit").alias("explicit"),
         release_year("album_release_date").alias("release_year"),
         clean_primary_artist("artist_ids").alias("_artist"))
-    art = dedup_artists(artists).select(
+    art = dedup_artists(artists, ["followers", "popularity_artist"]).select(
         F.col("artist_id").alias("_artist"), "followers", "popularity_artist")
     joined = base.join(trk, "track_id", "left").join(art, "_artist", "left")
     return joined.select("user_id", "track_id", *TRAINING_FEATURES, "preference")
@@ -160,7 +161,7 @@ def catalog_coverage(listens: DataFrame, tracks: DataFrame, artists: DataFrame,
     catalogue membership flags), reduced by a single global aggregate.
     """
     plays = track_playcounts(listens).withColumnRenamed("playcount", "plays")
-    catalogue = (dedup_tracks(tracks)
+    catalogue = (dedup_tracks(tracks, ["artist_ids"])
                  .select("track_id", first_list_entry("artist_ids").alias("_artist"))
                  .withColumn("in_cat", F.lit(True)))
     artist_ids = artists.where(F.col("artist_id").isNotNull()).select(
@@ -290,9 +291,9 @@ def conform_features(tracks: DataFrame, artists: DataFrame, audio_features: Data
     Numeric features become double with 0 for missing or unmatched values;
     categorical ones become the decimal text of the stored integer, or UNK.
     """
-    items = dedup_tracks(tracks).select("track_id", "popularity",
-                                        first_list_entry("artist_ids").alias("_artist"))
-    art = dedup_artists(artists).select(F.col("artist_id").alias("_artist"), "followers", "popularity_artist")
+    items = dedup_tracks(tracks, ["popularity", "artist_ids"]).select(
+        "track_id", "popularity", first_list_entry("artist_ids").alias("_artist"))
+    art = dedup_artists(artists, ["followers", "popularity_artist"]).select(F.col("artist_id").alias("_artist"), "followers", "popularity_artist")
     af = audio_features.select("track_id", *AUDIO_NUMERIC_FEATURES, *ITEM_CATEGORICAL)
     joined = items.join(art, "_artist", "left").join(af, "track_id", "left")
     return joined.select(

@@ -131,7 +131,7 @@ def describe_categorical(df: DataFrame, columns: list[str] | None = None) -> Dat
 
 def distribution_values(tracks: DataFrame, audio_features: DataFrame) -> DataFrame:
     """(feature, value) rows: catalogue popularity and eight audio features."""
-    pop = dedup_tracks(tracks).select(F.lit("popularity").alias("feature"),
+    pop = dedup_tracks(tracks, ["popularity"]).select(F.lit("popularity").alias("feature"),
                                       F.col("popularity").cast("double").alias("value"))
     audio = long_values(audio_features, DISTRIBUTION_AUDIO, name="feature")
     return pop.where(F.col("value").isNotNull()).unionByName(audio)
