@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from listenlab.functions.partitioning import spread
 from listenlab.functions.ranking import rank_in_order
 from listenlab.operators.clean import FIRST_TRACKS, dedup_tracks
 
@@ -172,12 +173,13 @@ def kde_curve(values: DataFrame, points: int = KDE_POINTS, bins: int = BINS) ->
     ranges = _ranges(values).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     ranges = ranges.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    spread = counts.join(F.broadcast(ranges.select("feature", "_min", "_max", "_h")), "feature")
-    spread = spread.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    # Each distinct value fans out into one row per evaluation point.
+    joined = spread(counts).join(F.broadcast(ranges.select("feature", "_min", "_max", "_h")), "feature")
+    joined = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (points - 1)
     z = (x - F.col("value")) / F.col("_h")
     dens = F.col("_c") * F.exp(-0.5 * z * z) / (F.col("_h") * math.sqrt(2 * math.pi))
-    summed = spread.groupBy("feature", "point").agg(
+    summed = joined.groupBy("feature", "point").agg(
         F.sum(dens).alias("_d"), F.first(x).alias("x"), F.first((F.col("_max") - F.col("_min")) / bins).alias("_bw"))
     return summed.select("feature", F.col("point").cast("int").alias("point"), "x",
                          (F.col("_d") * F.col("_bw")).alias("y"))
