@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.llm import bpe, fingerprints, language, mixing, pii, secrets, toxicity
+from listenlab.llm import bpe, fingerprints, jaccard, language, mixing, pii, secrets, toxicity, vectors
 from listenlab.llm.common import bucket, read_documents, saved
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -93,3 +93,13 @@ def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
+
+
+def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size of every document's shingle set and the lowest id of its group of near-duplicates."""
+    return jaccard.near_duplicates(read_documents(spark, base_dir))
+
+
+def group_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    return vectors.near_duplicates(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
