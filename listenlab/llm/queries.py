@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.llm import bpe, fingerprints, jaccard, language, mixing, pii, secrets, toxicity, vectors
+from listenlab.llm import bpe, fingerprints, jaccard, language, mixing, pii, repeats, secrets, toxicity, vectors
 from listenlab.llm.common import bucket, read_documents, saved
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -103,3 +103,10 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and group of every embedding among those with its label."""
     return vectors.near_duplicates(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in passages of 200 bytes, and a digest of the rest."""
+    parts = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return repeats.remove_repeats(read_documents(spark, base_dir)).select(
+        "doc_id", "n_bytes", parts.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -164,3 +164,14 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return map_batches(rows, run, f"key {kind}, score double").withColumnRenamed("key", key)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores 0.5 or more."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(t) < 0.5 for t in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
