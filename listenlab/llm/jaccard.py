@@ -77,21 +77,20 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def _frequencies(docs: DataFrame) -> np.ndarray:
-    """How often each hash slot of shingles occurs in all documents, 0 for unremarkable ones.
+    """How often shingles occur, by hash slot; 0 for those that no batch of documents repeats.
 
-    Only the join's order depends on it, so rare slots need no exact count. The
-    table has ``SLOTS`` entries whatever the input.
+    Every document counts. A shingle that many documents hold repeats within
+    batches at any corpus size, and only the join's order depends on the
+    counts. The table has ``SLOTS`` entries whatever the input.
     """
-    def run(batches):
-        counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(counts, (shingle_set(text.as_py()) % np.uint64(SLOTS)).astype(np.int64), 1)
-        mean = counts.mean()
-        slots = np.flatnonzero(counts > mean + 4 * np.sqrt(mean) + 4)
-        yield pa.RecordBatch.from_pydict({"slot": slots, "n": counts[slots]})
-
-    found = docs.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    def run(batch: pa.RecordBatch):
+        tokens, counts = np.unique(np.concatenate([shingle_set(t.as_py()) for t in batch.column("text")]), return_counts=True)
+        repeated = counts > 1
+        yield {"token": tokens[repeated].view(np.int64), "n": counts[repeated].astype(np.int64)}
+
+    slot = F.pmod("token", F.lit(SLOTS)).alias("slot")
+    found = (map_batches(docs.select("text"), run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+             .groupBy(slot).agg(F.max("n").alias("n")).toPandas())
     table = np.zeros(SLOTS, np.int64)
     table[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     return table
