@@ -23,7 +23,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from listenlab.llm.common import map_batches, saved
 from listenlab.llm.components import connected_components
@@ -31,8 +31,12 @@ from listenlab.llm.components import connected_components
 WORDS = 5
 PERCENT = 80
 SLOTS = 1 << 20
+# Shingles repeated less often count as equally rare.
+RARE = 8
 # A prefix shingle held by more documents is handled in blocks of this many.
 FEW = 24
+# Shingles repeated more often than this are split over SALTS + 1 tasks while they are counted.
+FREQUENT, SALTS = 1000, 64
 BLOCK = 512
 
 SPACE = np.zeros(256, bool)
@@ -66,54 +70,84 @@ def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(hashes)
 
 
-def _digests(docs: DataFrame) -> DataFrame:
-    """(key, n_shingles, digest) of every document's set."""
+def _summaries(docs: DataFrame) -> DataFrame:
+    """(key, n_shingles, digest, repeated): each set's size and digest.
+
+    The first row of a batch also lists the shingles that its documents repeat,
+    with their counts. A shingle that many documents hold repeats within
+    batches at any corpus size.
+    """
     def run(batch: pa.RecordBatch):
         sets = [shingle_set(t.as_py()) for t in batch.column("text")]
+        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+        again = counts > 1
+        slots = (tokens[again] % np.uint64(SLOTS)).tolist()
+        repeated = [[{"slot": t, "n": n} for t, n in zip(slots, counts[again].tolist())], *[None] * (len(sets) - 1)]
         yield {"key": batch.column("key"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-               "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())}
+               "digest": pa.array([_digest(s) for s in sets], pa.binary()),
+               "repeated": pa.array(repeated, pa.list_(pa.struct([("slot", pa.int32()), ("n", pa.int32())])))}
+
+    kind = docs.schema["key"].dataType.simpleString()
+    return map_batches(docs, run, f"key {kind}, n_shingles long, digest binary, repeated array<struct<slot:int,n:int>>")
+
 
-    return map_batches(docs, run, f"key {docs.schema['key'].dataType.simpleString()}, n_shingles long, digest binary")
+def _digest(own: np.ndarray) -> bytes:
+    return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def _frequencies(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur, by hash slot; 0 for those that no batch of documents repeats.
+def _set_id(digest: bytes) -> int:
+    """The first half of a digest; two sets that share it are both looked at."""
+    return int.from_bytes(digest[:8], "big", signed=True)
 
-    Every document counts. A shingle that many documents hold repeats within
-    batches at any corpus size, and only the join's order depends on the
-    counts. The table has ``SLOTS`` entries whatever the input.
+
+def _frequencies(summaries: DataFrame) -> np.ndarray:
+    """How often shingles occur by hash slot, over all documents, in ``SLOTS`` entries whatever the input.
+
+    Only the join's order and the salting of frequent shingles depend on it.
     """
-    def run(batch: pa.RecordBatch):
-        tokens, counts = np.unique(np.concatenate([shingle_set(t.as_py()) for t in batch.column("text")]), return_counts=True)
-        repeated = counts > 1
-        yield {"token": tokens[repeated].view(np.int64), "n": counts[repeated].astype(np.int64)}
-
-    slot = F.pmod("token", F.lit(SLOTS)).alias("slot")
-    found = (map_batches(docs.select("text"), run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-             .groupBy(slot).agg(F.max("n").alias("n")).toPandas())
-    table = np.zeros(SLOTS, np.int64)
-    table[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    found = (summaries.select(F.explode("repeated").alias("r")).groupBy("r.slot").agg(F.least(F.sum("r.n"), F.lit(2**31 - 1)).alias("n"))
+             .where(F.col("n") >= RARE).toPandas())
+    table = np.zeros(SLOTS, np.int32)
+    table[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int32)
     return table
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(token, key, n, at): the rare-first prefix of each set, with the shingle's position."""
+    """(token, salt, set_id, n, at): the rare-first prefix of each distinct set, with the shingle's position.
+
+    ``salt`` splits the rows of frequent shingles; others have 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batch: pa.RecordBatch):
-        tokens, owners, sizes, places = [], [], [], []
-        for row, text in enumerate(batch.column("text")):
+        parts = {}
+        for text in batch.column("text"):
             own = shingle_set(text.as_py())
-            order = np.lexsort((own, shared.value[(own % np.uint64(SLOTS)).astype(np.int64)]))
-            prefix = len(own) + (-len(own) * PERCENT // 100) + 1
-            tokens.append(own[order[:prefix]].view(np.int64))
-            owners.append(np.full(prefix, row))
-            sizes.append(np.full(prefix, len(own), np.int32))
-            places.append(np.arange(prefix, dtype=np.int32))
-        yield {"token": np.concatenate(tokens), "key": batch.column("key").take(pa.array(np.concatenate(owners))),
-               "n": np.concatenate(sizes), "at": np.concatenate(places)}
-
-    return map_batches(docs, run, f"token long, key {docs.schema['key'].dataType.simpleString()}, n int, at int")
+            set_id = _set_id(_digest(own))
+            if len(own) and set_id not in parts:
+                counts = shared.value[(own % np.uint64(SLOTS)).astype(np.int64)]
+                order = np.lexsort((own, counts))[:len(own) + (-len(own) * PERCENT // 100) + 1]
+                salt = np.where(counts[order] > FREQUENT, set_id % SALTS + 1, 0)
+                parts[set_id] = own[order].view(np.int64), salt.astype(np.int32), len(own)
+        if parts:
+            size = [len(tokens) for tokens, _, _ in parts.values()]
+            yield {"token": np.concatenate([p[0] for p in parts.values()]), "salt": np.concatenate([p[1] for p in parts.values()]),
+                   "set_id": np.repeat(np.array(list(parts), np.int64), size),
+                   "n": np.repeat(np.array([p[2] for p in parts.values()], np.int32), size),
+                   "at": np.concatenate([np.arange(n, dtype=np.int32) for n in size])}
+
+    return map_batches(docs.select("text"), run, "token long, salt int, set_id long, n int, at int")
+
+
+def _shared_prefixes(docs: DataFrame, summaries: DataFrame, copies: DataFrame) -> DataFrame:
+    """(token, key, n, at, leader, holders) for prefix shingles that several distinct sets share."""
+    every = Window.partitionBy("token", "salt")
+    rows = (_prefixes(docs, _frequencies(summaries))
+            .withColumn("several", (F.min("set_id").over(every) != F.max("set_id").over(every)) | (F.col("salt") > 0)).where("several"))
+    sets = copies.select(F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long").alias("set_id"), F.col("first").alias("key"))
+    rows = saved(saved(rows.select("token", "set_id", "n", "at").distinct()).join(sets, "set_id").drop("set_id"))
+    held = rows.groupBy("token").agg(F.min(F.struct("key", "n", "at")).alias("leader"), F.count(F.lit(1)).alias("holders"))
+    return saved(rows.join(saved(held.where("holders > 1")), "token"))
 
 
 def _possible(n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
@@ -134,41 +168,30 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return len(np.intersect1d(a, b, assume_unique=True)) >= need
 
 
-def _sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, shingles) of the wanted documents."""
-    def run(batch: pa.RecordBatch):
-        yield {"key": batch.column("key"), "shingles": pa.array([shingle_set(t.as_py()).tobytes() for t in batch.column("text")], pa.binary())}
-
-    wanted = docs.join(keys.distinct(), "key", "left_semi")
-    return saved(map_batches(wanted, run, f"key {docs.schema['key'].dataType.simpleString()}, shingles binary"))
-
-
-def _verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verify(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar, each compared once."""
-    pairs = saved(pairs.distinct())
-    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")))
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_set"))
+    side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
 
     def run(batch: pa.RecordBatch):
-        of = lambda name: (np.frombuffer(s.as_py(), np.uint64) for s in batch.column(name))
-        found = pa.array([similar(a, b) for a, b in zip(of("a_set"), of("b_set"))], pa.bool_())
+        of = lambda name: (shingle_set(t.as_py()) for t in batch.column(name))
+        found = pa.array([similar(a, b) for a, b in zip(of("a_text"), of("b_text"))], pa.bool_())
         yield {name: batch.column(name).filter(found) for name in ("a", "b")}
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return saved(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), run, f"a {kind}, b {kind}"))
+    kind = texts.schema["key"].dataType.simpleString()
+    return saved(map_batches(saved(pairs.distinct()).join(side("a"), "a").join(side("b"), "b"), run, f"a {kind}, b {kind}"))
 
 
 def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between the outsiders and the other documents of one pair of blocks, one per outsider and group."""
     inner = rows[~rows["outside"]].reset_index(drop=True)
-    sets = [np.frombuffer(s, np.uint64) for s in inner["shingles"]]
+    sets = [shingle_set(t) for t in inner["text"]]
     links = []
     if sets:
         tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         order = np.argsort(tokens, kind="stable")
         tokens, owner, sizes = tokens[order], owner[order], np.array([len(s) for s in sets])
-        for key, group, raw in rows.loc[rows["outside"], ["key", "component", "shingles"]].itertuples(index=False):
-            own = np.frombuffer(raw, np.uint64)
+        for key, group, text in rows.loc[rows["outside"], ["key", "component", "text"]].itertuples(index=False):
+            own = shingle_set(text)
             low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
             ends = np.cumsum(high - low)
             hits = owner[np.arange(ends[-1]) + np.repeat(high - ends, high - low)]
@@ -178,22 +201,22 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def _block_links(docs: DataFrame, rows: DataFrame) -> DataFrame:
+def _block_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Links across groups among documents that share frequent prefix shingles.
 
     ``rows`` has token, key, leader and component. Documents connected by such
     shingles form a region; those outside its largest group meet all the others.
     """
-    kind = docs.schema["key"].dataType.simpleString()
+    kind = texts.schema["key"].dataType.simpleString()
     regions = connected_components(rows.select(F.col("key").alias("a"), F.col("leader").alias("b")))
     members = saved(rows.select("key", "component").distinct().join(regions.select(F.col("id").alias("key"), F.col("component").alias("region")), "key"))
     groups = members.groupBy("region", "component").count()
     largest = groups.groupBy("region").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("total"))
-    sized = (members.join(largest, "region").join(_sets(docs, members.select("key")), "key")
+    sized = (members.join(largest, "region").join(texts, "key")
              .withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int"))
              .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["region", "key", "component", "shingles"]
+    columns = ["region", "key", "component", "text"]
     outside = sized.where("component <> largest").select(*columns, F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("outside"))
     inside = sized.select(*columns, every.alias("i"), F.col("own").alias("j"), F.lit(False).alias("outside"))
     return outside.unionByName(inside).groupBy("region", "i", "j").applyInPandas(_compare_blocks, f"a {kind}, b {kind}")
@@ -202,15 +225,13 @@ def _block_links(docs: DataFrame, rows: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``key``, ``n_shingles`` and ``component_id``, the lowest id reachable by links."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    digests = saved(_digests(docs))
+    digests = saved(_summaries(docs))
     copies = saved(digests.where("n_shingles > 0 and key is not null").groupBy("digest").agg(F.min("key").alias("first")))
-    firsts = docs.join(copies.select(F.col("first").alias("key")), "key", "left_semi").dropDuplicates(["key"])
-    rows = saved(_prefixes(firsts, _frequencies(docs)))
-    held = saved(rows.groupBy("token").agg(F.min(F.struct("key", "n", "at")).alias("leader"), F.count(F.lit(1)).alias("holders")).where("holders > 1"))
-    rows = saved(rows.join(held, "token"))
+    rows = _shared_prefixes(docs, digests, copies)
+    texts = saved(docs.join(saved(rows.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"]))
 
     led = rows.where(F.col("key") != F.col("leader.key")).where(_possible(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")))
-    links = _verify(docs, led.select(F.col("leader.key").alias("a"), F.col("key").alias("b")))
+    links = _verify(texts, led.select(F.col("leader.key").alias("a"), F.col("key").alias("b")))
     groups = saved(connected_components(links))
 
     rows = rows.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -220,8 +241,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a, b = few.alias("a"), few.alias("b")
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
                    & _possible(*(F.col(c) for c in ("a.n", "a.at", "b.n", "b.at"))))
-    links = (links.union(_verify(docs, pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))))
-             .union(_block_links(docs, many.select("token", "key", F.col("leader.key").alias("leader"), "component"))))
+    links = (links.union(_verify(texts, pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))))
+             .union(_block_links(texts, many.select("token", "key", F.col("leader.key").alias("leader"), "component"))))
     groups = saved(connected_components(links)).withColumnRenamed("id", "first")
     return (digests.join(copies, "digest", "left").join(groups, "first", "left")
             .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "first", "key").alias("component_id")))
