@@ -57,12 +57,13 @@ def _digest(hashes: Column, draw: Column) -> Column:
 def fingerprint(docs: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Return ``keys``, which name a text, and its ``fingerprint``."""
     named = docs.select(*keys, _terms(F.coalesce(text, F.lit(""))).alias("terms"))
-    known = lexicon.select(F.col("term"), F.lit(True).alias("known"))
-    rows = named.select(*keys, F.explode_outer("terms").alias("term")).join(known, "term", "left")
-    term = F.xxhash64("term")
+    # The lexicon's bound makes it fit for broadcast, so the terms of a text stay where the text is.
+    known = F.broadcast(lexicon.select(F.xxhash64("term").alias("id"), F.lit(True).alias("known")))
+    rows = named.select(*keys, F.explode_outer(F.transform("terms", lambda t: F.xxhash64(t))).alias("id")).join(known, "id", "left")
+    term = F.col("id")
     # Only terms in the band are gathered, or all of a text that has none there.
     picked = rows.groupBy(*keys).agg(F.collect_list(F.when(F.col("known"), term)).alias("band"),
-                                     F.collect_list(F.when(F.col("known").isNull() & F.col("term").isNotNull(), term)).alias("rest"))
+                                     F.collect_list(F.when(F.col("known").isNull(), term)).alias("rest"))
     hashes = picked.select(*keys, F.when(F.size("band") > 0, F.col("band")).otherwise(F.col("rest")).alias("hashes"))
     draws = F.sequence(F.lit(1), F.lit(DRAWS))
     digests = F.transform(draws, lambda d: F.coalesce(_digest(F.col("hashes"), d), F.lit("0" * DIGITS)))

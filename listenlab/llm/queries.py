@@ -65,14 +65,16 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.expr("substring(text, 1, cut)").alias("tail")))
     edited = F.concat(F.expr("substring(text, 1, n_chars - cut)"), F.col("tail"))
     both = docs.join(donors, "doc_id").withColumn("edited", edited)
-    texts = both.select("doc_id", F.explode(F.array(
+    facts = ["doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")]
+    texts = both.select(*facts, F.explode(F.array(
         F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("t"))
-    prints = fingerprints.fingerprint(texts.select("doc_id", "t.*"), saved(fingerprints.build_lexicon(docs)), ["doc_id", "version"])
-    prints = saved(prints.groupBy("doc_id").agg(*(
+    # The facts go along as keys, so the long texts are joined only once.
+    names = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    prints = fingerprints.fingerprint(texts.select(*names, "t.*"), saved(fingerprints.build_lexicon(docs)), [*names, "version"])
+    prints = saved(prints.groupBy(*names).agg(*(
         F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(name) for v, name in enumerate(["fingerprint", "edited_fingerprint"]))))
-    facts = both.select("doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     after = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return facts.join(prints, "doc_id").join(after, "next_id").select(
+    return prints.join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -7,7 +7,8 @@ form a run, so equal strings lie in runs with equal anchors, at equal places:
 
 1. runs are counted by anchor, and those whose anchor occurs once are dropped;
 2. a run whose whole content occurs again is repeated as it is;
-3. other runs, at the ends of shared passages, are compared string by string.
+3. other runs, at the ends of shared passages, are compared by a few long pieces
+   around the anchor, and string by string only where such a piece is shared.
 
 All steps are counts and joins by hash, spread over tasks. Texts are UTF-8
 bytes; a null or short text has no run. Ids must be unique; a row without one
@@ -24,6 +25,9 @@ from listenlab.llm.common import map_batches, saved
 
 LENGTH = 200
 ANCHOR = 32
+# Every string of a run that starts up to STEP bytes before a piece holds that piece.
+STEP = 42
+PIECE = LENGTH - STEP
 SLICE = 1 << 22
 PLACE = np.uint64((1 << 23) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -70,9 +74,9 @@ def find_runs(raw: np.ndarray) -> dict[str, np.ndarray]:
         start = np.flatnonzero(np.diff(place, prepend=-1))
         count = np.diff(start, append=len(place))
         content = hashes.of(start, start + count + LENGTH - 1) ^ _mix((place[start] - start).astype(np.uint64))
-        found.append((pieces[place[start]], start + offset, count, content))
-    anchor, start, count, content = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 4
-    return {"anchor": anchor.view(np.int64), "start": start, "count": count, "content": content.view(np.int64)}
+        found.append((pieces[place[start]], place[start] + offset, start + offset, count, content))
+    anchor, place, start, count, content = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 5
+    return {"anchor": anchor.view(np.int64), "place": place, "start": start, "count": count, "content": content.view(np.int64)}
 
 
 def _raw(text: str | None) -> np.ndarray:
@@ -86,22 +90,36 @@ def _runs(docs: DataFrame, kind: str) -> DataFrame:
             if len(found["start"]):
                 yield {"key": pa.array([key.as_py()] * len(found["start"]), key.type), **found}
 
-    return map_batches(docs, run, f"key {kind}, anchor long, start long, count long, content long")
+    return map_batches(docs, run, f"key {kind}, anchor long, place long, start long, count long, content long")
 
 
-def _strings(texts: DataFrame, kind: str) -> DataFrame:
-    """One row for each string in the wanted runs of a text."""
+def _parts(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Hash of ``length`` bytes at each wanted start, apart for each anchor and distance from it.
+
+    ``wanted`` has key, anchor, place (of the anchor), alone, start and count.
+    """
+    kind = texts.schema["key"].dataType.simpleString()
+    runs = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "place", "alone", "start", "count")).alias("runs"))
+
     def run(batch: pa.RecordBatch):
         for key, text, runs in zip(batch.column("key"), batch.column("text"), batch.column("runs").to_pylist()):
             hashes = Hashes(_raw(text.as_py()))
             counts = np.array([r["count"] for r in runs])
-            first = np.repeat([r["start"] for r in runs], counts)
-            start = first + np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield {"key": pa.array([key.as_py()] * len(start), key.type), "anchor": np.repeat([r["anchor"] for r in runs], counts),
-                   "start": start, "alone": np.repeat([r["alone"] for r in runs], counts),
-                   "string": hashes.of(start, start + LENGTH).view(np.int64)}
+            start = np.repeat([r["start"] for r in runs], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            anchor, place, alone = (np.repeat([r[name] for r in runs], counts) for name in ("anchor", "place", "alone"))
+            fits = (start >= 0) & (start + length < len(hashes.sums))
+            start, anchor, place, alone = start[fits], anchor[fits], place[fits], alone[fits]
+            part = hashes.of(start, start + length) ^ _mix(anchor.view(np.uint64) + (place - start).astype(np.uint64))
+            yield {"key": pa.array([key.as_py()] * len(start), key.type), "anchor": anchor, "place": place,
+                   "start": start, "alone": alone, "part": part.view(np.int64)}
+
+    return map_batches(texts.join(runs, "key"), run, f"key {kind}, anchor long, place long, start long, alone boolean, part long")
+
 
-    return map_batches(texts, run, f"key {kind}, anchor long, start long, alone boolean, string long")
+def _shared(parts: DataFrame) -> DataFrame:
+    """The parts that occur more than once."""
+    again = saved(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part"))
+    return parts.join(again, "part")
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -111,16 +129,18 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     shared = saved(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     runs = saved(runs.join(shared, "anchor"))
     same = ["anchor", "content", "count"]
-    contents = saved(runs.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start")).alias("first")))
+    contents = saved(runs.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "place")).alias("first")))
     whole = runs.join(contents.where("copies > 1").select(*same), same).select("key", "start", "count")
 
     mixed = contents.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 and kinds > 1")
-    wanted = (contents.join(mixed.select("anchor"), "anchor")
-              .select("first.key", F.struct("anchor", "first.start", "count", (F.col("copies") == 1).alias("alone")).alias("run"))
-              .groupBy("key").agg(F.collect_list("run").alias("runs")))
-    strings = saved(_strings(docs.join(wanted, "key"), kind))
-    again = strings.groupBy("anchor", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "string")
-    ends = strings.where("alone").join(again, ["anchor", "string"]).select("key", "start", F.lit(1).cast("long").alias("count"))
+    wanted = contents.join(mixed.select("anchor"), "anchor").select("anchor", "first.*", "count", (F.col("copies") == 1).alias("alone"))
+    distance = F.explode(F.sequence(F.lit(0), F.lit(LENGTH - ANCHOR), F.lit(STEP)))
+    pieces = (wanted.select("key", "anchor", "place", "alone", distance.alias("distance"))
+              .select("key", "anchor", "place", "alone", (F.col("place") - F.col("distance")).alias("start"), F.lit(1).alias("count")))
+    texts = saved(docs.join(saved(wanted.select("key").distinct()), "key", "left_semi"))
+    pieces = _shared(saved(_parts(texts, pieces, PIECE)))
+    strings = pieces.select("key", "anchor", "place", "alone", (F.col("start") - STEP + 1).alias("start"), F.lit(STEP).alias("count"))
+    ends = _shared(saved(_parts(texts, strings, LENGTH))).where("alone").select("key", "start", F.lit(1).cast("long").alias("count"))
     return whole.unionByName(ends)
 
 
