@@ -70,6 +70,18 @@ def release_year(date_text: str | Column) -> Column:
     return F.when(text.rlike(RELEASE_DATE_SHAPE) & (year > 0), year).cast("int")
 
 
+# A date and a time of day, and the offset from UTC that may follow.
+INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+OFFSET_SHAPE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+
+def parse_instant(text: str | Column) -> Column:
+    """Timestamp of a text with date and time; without an offset it is UTC, other text gives null."""
+    trimmed = F.btrim(col(text))
+    zoned = F.when(trimmed.rlike(OFFSET_SHAPE), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(trimmed.rlike(INSTANT_SHAPE), F.try_to_timestamp(zoned))
+
+
 def bool_to_int(c: str | Column) -> Column:
     """Boolean as 1/0; null stays null."""
     return col(c).cast("int")

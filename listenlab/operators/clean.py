@@ -18,13 +18,14 @@ def first_per_key(df: DataFrame, key: str, order: str = "fetched_at") -> DataFra
     """Keep the row with the smallest ``order`` for every non-null ``key``.
 
     Rows tied on ``(key, order)`` are assumed identical, so any of them will do.
+    A row without an order comes last, but is kept if the key has no other.
     Columns keep their names and order.
     """
     cols = df.columns
     others = [c for c in cols if c != key]
     picked = (df.where(F.col(key).isNotNull())
               .groupBy(key)
-              .agg(F.min_by(F.struct(*others), F.col(order)).alias("_row")))
+              .agg(F.min_by(F.struct(*others), F.struct(F.col(order).isNull(), order)).alias("_row")))
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from listenlab.operators.clean import (FIRST_ARTISTS, FIRST_TRACKS, dedup_artists, dedup_listens,
                                        dedup_tracks)
-from listenlab.sources.landed import (TRACK, first_landing_per_page, joined_ids, parsed, play_rows,
-                                      quarantine_reason)
+from listenlab.sources.landed import (ARTIST, TRACK, first_landing_per_page, joined_ids, parsed, play_rows,
+                                      quarantine_reason, usable)
 
 RESPONSE_COLUMNS = ["response_id", "user_id", "endpoint", "time_range", "page_offset",
                     "playlist_id", "fetched_at", "status", "body"]
@@ -50,9 +50,14 @@ def normalize_users(responses: DataFrame) -> DataFrame:
 
 
 def _lookup_elements(responses: DataFrame, endpoint: str, field: str) -> DataFrame:
-    """Non-null elements with a non-null id from lookup responses, with their order."""
-    rows = parsed(responses, endpoint).select(
-        "response_id", "fetched_at", F.posexplode(f"j.{field}").alias("pos", "e"))
+    """Non-null elements with a non-null id from lookup responses, with their order.
+
+    Elements are parsed one by one, so an odd one does not cost its page.
+    """
+    elements = F.from_json("body", f"struct<{field}:array<string>>")[field]
+    rows = (usable(responses, endpoint)
+            .select("response_id", "fetched_at", F.posexplode(elements).alias("pos", "text"))
+            .withColumn("e", F.from_json("text", {"tracks": TRACK, "artists": ARTIST}[field])))
     return rows.where(F.col("e").isNotNull() & F.col("e.id").isNotNull())
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from listenlab.functions.columns import parse_instant
+
 ALBUM = "struct<id:string,name:string,release_date:string>"
 ARTIST_REF = "struct<id:string,name:string>"
 TRACK = (f"struct<id:string,name:string,album:{ALBUM},artists:array<{ARTIST_REF}>,"
@@ -33,8 +35,14 @@ QUARANTINE_REASONS = ["status", "null_body", "not_json", "empty_body", "error_bo
 
 
 def body_keys(body: str | Column = "body") -> Column:
-    """Top-level keys of a JSON object body; null unless the body is an object."""
-    return F.json_object_keys(F.col(body) if isinstance(body, str) else body)
+    """Top-level keys of a JSON object body; null unless the whole body is one object.
+
+    A JSON parser stops after the object, so the body is also read as the only
+    element of a list: text after the object breaks the list.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(F.size(alone) == 1, F.json_object_keys(text))
 
 
 def quarantine_reason() -> Column:
@@ -93,7 +101,7 @@ def play_rows(responses: DataFrame) -> DataFrame:
                       F.posexplode("j.items").alias("pos", "it"))
     return items.select(
         "response_id", "fetched_at", "pos", "user_id",
-        F.try_to_timestamp(F.col("it.played_at")).alias("played_at"),
+        parse_instant("it.played_at").alias("played_at"),
         F.col("it.track.id").alias("track_id"),
         joined_ids(F.col("it.track.artists")).alias("artist_ids"),
         F.col("it.context.type").alias("context_type"))

@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from listenlab.functions.columns import parse_instant
+
 # Declared schemas of the raw CSV exports. Integer columns that a writer may
 # have widened to floats because of missing values (``123.0``) are read as
 # double and cast back in ``load_raw``.
@@ -64,7 +66,7 @@ def load_raw(spark: SparkSession, raw_dir: str, fmt: str = "csv") -> dict[str, D
         for column, kind in _INTEGER_COLUMNS.get(name, {}).items():
             df = df.withColumn(column, F.col(column).cast(kind))
         if name == "listens":
-            df = df.withColumn("played_at", F.try_to_timestamp("played_at"))
+            df = df.withColumn("played_at", parse_instant("played_at"))
         out[name] = df
     return out
 

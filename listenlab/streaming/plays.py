@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.functions.columns import utc_hour_start
+from listenlab.functions.columns import MICROS_PER_DAY, utc_hour_start
 from listenlab.sources.landed import play_rows, quarantine_reason
 from listenlab.sources.tables import table_path
 from listenlab.sources.upsert import read_if_exists, upsert_partitions
@@ -57,7 +57,7 @@ def _run(stream: DataFrame, home: str, handler) -> None:
 
 
 def _utc_date(ts: str):
-    return F.to_date(F.date_trunc("day", F.timestamp_micros(F.unix_micros(F.col(ts)))))
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_DAY).cast("int"))
 
 
 # -- landed recently-played responses into a play table ----------------------
