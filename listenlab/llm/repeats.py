@@ -7,8 +7,9 @@ form a run, so equal strings lie in runs with equal anchors, at equal places:
 
 1. runs are counted by anchor, and those whose anchor occurs once are dropped;
 2. a run whose whole content occurs again is repeated as it is;
-3. other runs, at the ends of shared passages, are compared by a few long pieces
-   around the anchor, and string by string only where such a piece is shared.
+3. other runs, at the ends of shared passages, are cut into groups of neighbouring
+   strings. A group whose bytes all occur again is repeated as it is; one that
+   shares only the bytes common to its strings is compared string by string.
 
 All steps are counts and joins by hash, spread over tasks. Texts are UTF-8
 bytes; a null or short text has no run. Ids must be unique; a row without one
@@ -17,17 +18,20 @@ counts as an occurrence but keeps its text.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from listenlab.llm.common import map_batches, saved
 
 LENGTH = 200
 ANCHOR = 32
-# Every string of a run that starts up to STEP bytes before a piece holds that piece.
-STEP = 42
-PIECE = LENGTH - STEP
+# Strings of a run hold their anchor at most REACH bytes after their start.
+REACH = LENGTH - ANCHOR
+# Neighbouring strings that are compared together.
+GROUP = 13
 SLICE = 1 << 22
 PLACE = np.uint64((1 << 23) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -40,8 +44,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n + 1, base % 2**64, np.uint64)
+@lru_cache(maxsize=8)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2 ** ``bits`` powers; texts of similar length share them."""
+    factors = np.full(1 << bits, base % 2**64, np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
@@ -50,9 +56,10 @@ class Hashes:
     """Hash of any part of a byte string, from sums over its beginning."""
 
     def __init__(self, raw: np.ndarray):
-        self.back = _powers(pow(BASE, -1, 2**64), len(raw))
+        bits = max(16, len(raw).bit_length())
+        self.back = _powers(pow(BASE, -1, 2**64), bits)
         self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(VALUES[raw] * _powers(BASE, len(raw))[:-1], out=self.sums[1:])
+        np.cumsum(VALUES[raw] * _powers(BASE, bits)[:len(raw)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self.sums[end] - self.sums[start]) * self.back[start])
@@ -60,8 +67,8 @@ class Hashes:
 
 def find_runs(raw: np.ndarray) -> dict[str, np.ndarray]:
     """Anchor hash, first start, number of starts and content hash of each run."""
-    found = []
-    for offset in range(0, max(0, len(raw) - LENGTH + 1), SLICE):
+    found, offset, last = [], 0, len(raw) - LENGTH
+    while offset <= last:
         part = raw[offset:offset + SLICE + LENGTH - 1]
         hashes, places = Hashes(part), np.arange(len(part) - ANCHOR + 1)
         pieces = hashes.of(places, places + ANCHOR)
@@ -73,8 +80,12 @@ def find_runs(raw: np.ndarray) -> dict[str, np.ndarray]:
         place = (lowest & PLACE).astype(np.int64)
         start = np.flatnonzero(np.diff(place, prepend=-1))
         count = np.diff(start, append=len(place))
+        following = offset + len(place)
+        if following <= last:  # The next slice may continue the last run, so it starts there.
+            following, start, count = offset + start[-1], start[:-1], count[:-1]
         content = hashes.of(start, start + count + LENGTH - 1) ^ _mix((place[start] - start).astype(np.uint64))
         found.append((pieces[place[start]], place[start] + offset, start + offset, count, content))
+        offset = following
     anchor, place, start, count, content = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 5
     return {"anchor": anchor.view(np.int64), "place": place, "start": start, "count": count, "content": content.view(np.int64)}
 
@@ -93,33 +104,54 @@ def _runs(docs: DataFrame, kind: str) -> DataFrame:
     return map_batches(docs, run, f"key {kind}, anchor long, place long, start long, count long, content long")
 
 
-def _parts(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Hash of ``length`` bytes at each wanted start, apart for each anchor and distance from it.
+def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes around the anchor of each wanted run, ``before`` of them ahead of it.
 
-    ``wanted`` has key, anchor, place (of the anchor), alone, start and count.
+    ``wanted`` has key, place, start, count and alone. The strings of a run start
+    ``nearest`` to ``farthest`` bytes before the anchor.
     """
-    kind = texts.schema["key"].dataType.simpleString()
-    runs = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "place", "alone", "start", "count")).alias("runs"))
+    kind = docs.schema["key"].dataType.simpleString()
+    runs = wanted.groupBy("key").agg(F.collect_list(F.struct("place", "start", "count", "alone")).alias("runs"))
 
     def run(batch: pa.RecordBatch):
         for key, text, runs in zip(batch.column("key"), batch.column("text"), batch.column("runs").to_pylist()):
-            hashes = Hashes(_raw(text.as_py()))
-            counts = np.array([r["count"] for r in runs])
-            start = np.repeat([r["start"] for r in runs], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            anchor, place, alone = (np.repeat([r[name] for r in runs], counts) for name in ("anchor", "place", "alone"))
-            fits = (start >= 0) & (start + length < len(hashes.sums))
-            start, anchor, place, alone = start[fits], anchor[fits], place[fits], alone[fits]
-            part = hashes.of(start, start + length) ^ _mix(anchor.view(np.uint64) + (place - start).astype(np.uint64))
-            yield {"key": pa.array([key.as_py()] * len(start), key.type), "anchor": anchor, "place": place,
-                   "start": start, "alone": alone, "part": part.view(np.int64)}
-
-    return map_batches(texts.join(runs, "key"), run, f"key {kind}, anchor long, place long, start long, alone boolean, part long")
-
-
-def _shared(parts: DataFrame) -> DataFrame:
-    """The parts that occur more than once."""
-    again = saved(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part"))
-    return parts.join(again, "part")
+            raw = (text.as_py() or "").encode()
+            place, start, count, alone = (np.array([r[name] for r in runs]) for name in ("place", "start", "count", "alone"))
+            yield {"key": pa.array([key.as_py()] * len(runs), key.type), "place": place, "alone": alone,
+                   "nearest": place - start - count + 1, "farthest": place - start, "before": np.minimum(place, REACH),
+                   "bytes": pa.array([raw[max(0, p - REACH):p + LENGTH] for p in place.tolist()], pa.binary())}
+
+    columns = "place long, alone boolean, nearest long, farthest long, before long, bytes binary"
+    return map_batches(docs.join(runs, "key"), run, f"key {kind}, {columns}")
+
+
+def _part(distance: Column, length: int) -> Column:
+    """Hash of the ``length`` bytes that start ``distance`` before the anchor."""
+    start = (F.col("before") - distance + 1).cast("int")
+    return F.xxhash64(F.substring("bytes", start, F.lit(length)), distance)
+
+
+def _ends(around: DataFrame) -> DataFrame:
+    """(key, start, count) of the repeated strings in runs that are not repeated as a whole."""
+    first, last = F.col("group") * GROUP, F.col("group") * GROUP + GROUP - 1
+    inside = (F.col("before") >= last) & (F.length("bytes") >= F.col("before") - first + LENGTH)
+    groups = around.withColumn("group", F.explode(F.sequence(F.floor(F.col("nearest") / GROUP), F.floor(F.col("farthest") / GROUP)))).select(
+        "key", "place", "group", "alone", _part(first, LENGTH - GROUP + 1).alias("common"),
+        F.when(inside, _part(last, LENGTH + GROUP - 1)).otherwise(F.xxhash64("key", "place", "group")).alias("all"))
+    kinds = saved(groups.groupBy("common", "all").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "place", "group", "alone")).alias("first")))
+    whole = groups.where("alone").join(kinds.where("copies > 1").select("common", "all"), ["common", "all"])
+
+    mixed = kinds.groupBy("common").agg(F.min("copies").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 and kinds > 1")
+    chosen = kinds.join(mixed.select("common"), "common").select(
+        "first.key", "first.place", "first.group", (F.col("first.alone") & (F.col("copies") == 1)).alias("alone"))
+    distance = F.explode(F.sequence(F.greatest("nearest", first), F.least("farthest", last)))
+    strings = saved(around.drop("alone").join(chosen, ["key", "place"]).withColumn("distance", distance).select(
+        "key", (F.col("place") - F.col("distance")).alias("start"), "alone", _part(F.col("distance"), LENGTH).alias("part")))
+    again = strings.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    single = strings.where("alone").join(again, "part")
+    return (whole.select("key", (F.col("place") - last).alias("start"), F.lit(GROUP).cast("long").alias("count"))
+            .unionByName(single.select("key", "start", F.lit(1).cast("long").alias("count"))))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -127,21 +159,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["key"].dataType.simpleString()
     runs = saved(_runs(docs, kind))
     shared = saved(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    runs = saved(runs.join(shared, "anchor"))
+    runs = runs.join(shared, "anchor")
     same = ["anchor", "content", "count"]
     contents = saved(runs.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "place")).alias("first")))
     whole = runs.join(contents.where("copies > 1").select(*same), same).select("key", "start", "count")
 
     mixed = contents.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 and kinds > 1")
-    wanted = contents.join(mixed.select("anchor"), "anchor").select("anchor", "first.*", "count", (F.col("copies") == 1).alias("alone"))
-    distance = F.explode(F.sequence(F.lit(0), F.lit(LENGTH - ANCHOR), F.lit(STEP)))
-    pieces = (wanted.select("key", "anchor", "place", "alone", distance.alias("distance"))
-              .select("key", "anchor", "place", "alone", (F.col("place") - F.col("distance")).alias("start"), F.lit(1).alias("count")))
-    texts = saved(docs.join(saved(wanted.select("key").distinct()), "key", "left_semi"))
-    pieces = _shared(saved(_parts(texts, pieces, PIECE)))
-    strings = pieces.select("key", "anchor", "place", "alone", (F.col("start") - STEP + 1).alias("start"), F.lit(STEP).alias("count"))
-    ends = _shared(saved(_parts(texts, strings, LENGTH))).where("alone").select("key", "start", F.lit(1).cast("long").alias("count"))
-    return whole.unionByName(ends)
+    wanted = contents.join(mixed.select("anchor"), "anchor").select("first.*", "count", (F.col("copies") == 1).alias("alone"))
+    return whole.unionByName(_ends(saved(_surroundings(docs, wanted))))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
