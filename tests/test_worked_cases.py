@@ -90,6 +90,14 @@ def test_collaborative_target_u1(spark, listens, hot):
     assert scores(out, value="score_cf") == {"t3": 1.058199, "t5": 0.258199, "t4": 0.0}
 
 
+def test_collaborative_scores_that_round_to_zero_tie_by_track(spark):
+    plays = spark.createDataFrame(
+        [("u1", "a", 1), ("u1", "b", 3000), ("u2", "a", 1), ("u2", "c", 3000), ("u2", "z", 1), ("u3", "d", 1), ("u3", "e", 1)],
+        "user_id string, track_id string, plays long")
+    out = recommend.collaborative_scores(plays, plays.where("user_id = 'u1'"), k=2)
+    assert [r["track_id"] for r in out.orderBy("rank").collect()] == ["c", "d"]
+
+
 def test_collaborative_no_rows_for_unknown_or_single_user(spark, listens):
     out = recommend.recommend_collaborative(requests(spark, [(1, "nobody", ""), (2, None, "")]), listens)
     assert out.count() == 0
