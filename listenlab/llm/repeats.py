@@ -5,11 +5,12 @@ removed. Each such string holds an anchor, its 32-byte piece of lowest hash,
 which depends on the string alone. Strings with one anchor are neighbours and
 form a run, so equal strings lie in runs with equal anchors, at equal places:
 
-1. runs are counted by anchor, and those whose anchor occurs once are dropped;
+1. runs are counted by anchor and content, so copies cost one row each;
 2. a run whose whole content occurs again is repeated as it is;
-3. other runs, at the ends of shared passages, are cut into groups of neighbouring
-   strings. A group whose bytes all occur again is repeated as it is; one that
-   shares only the bytes common to its strings is compared string by string.
+3. other runs whose anchor occurs again, at the ends of shared passages, are cut
+   into groups of neighbouring strings. A group whose bytes all occur again is
+   repeated as it is; one that shares only the bytes common to its strings is
+   compared string by string.
 
 All steps are counts and joins by hash, spread over tasks. Texts are UTF-8
 bytes; a null or short text has no run. Ids must be unique; a row without one
@@ -158,8 +159,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """(key, start, count): starts of repeated strings, as intervals, for docs (key, text)."""
     kind = docs.schema["key"].dataType.simpleString()
     runs = saved(_runs(docs, kind))
-    shared = saved(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    runs = runs.join(shared, "anchor")
     same = ["anchor", "content", "count"]
     contents = saved(runs.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "place")).alias("first")))
     whole = runs.join(contents.where("copies > 1").select(*same), same).select("key", "start", "count")

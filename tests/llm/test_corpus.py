@@ -90,6 +90,15 @@ def test_repeated_passages_equal_brute_force(spark):
         assert sum(r["end"] - r["start"] for r in row["removed"]) == len(covered)
 
 
+def test_slices_of_a_long_text_find_the_same_runs(monkeypatch):
+    raw = np.random.default_rng(3).integers(97, 101, 5000).astype(np.uint8)
+    whole = repeats.find_runs(raw)
+    monkeypatch.setattr(repeats, "SLICE", 700)
+    sliced = repeats.find_runs(raw)
+    assert len(whole["start"]) > 20 and whole["count"].sum() == 4801
+    assert all((whole[name] == sliced[name]).all() for name in whole)
+
+
 def test_fingerprints_follow_likeness(spark):
     pick = random.Random(8)
     texts = [" ".join(f"w{pick.randrange(400)}" for _ in range(60)) for _ in range(40)]
