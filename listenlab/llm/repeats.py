@@ -14,7 +14,7 @@ form a run, so equal strings lie in runs with equal anchors, at equal places:
 
 All steps are counts and joins by hash, spread over tasks. Texts are UTF-8
 bytes; a null or short text has no run. Ids must be unique; a row without one
-counts as an occurrence but keeps its text.
+keeps its text, and counts as an occurrence only of runs that it shares whole.
 """
 
 from __future__ import annotations
@@ -160,7 +160,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["key"].dataType.simpleString()
     runs = saved(_runs(docs, kind))
     same = ["anchor", "content", "count"]
-    contents = saved(runs.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "place")).alias("first")))
+    # The greatest, as a copy without an id could not be compared further.
+    contents = saved(runs.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct("key", "start", "place")).alias("first")))
     whole = runs.join(contents.where("copies > 1").select(*same), same).select("key", "start", "count")
 
     mixed = contents.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count(F.lit(1)).alias("kinds")).where("fewest = 1 and kinds > 1")
