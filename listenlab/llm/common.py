@@ -17,6 +17,9 @@ GROUP_CHARS = 1_000_000
 # One word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Makes Spark delete a query's shuffle files when it ends; else they stay until the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -52,9 +55,15 @@ def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
     Cuts the lineage: a later executor loss re-reads files instead of
-    recomputing, and every reader sees the same rows.
+    recomputing, and every reader sees the same rows. The shuffle files behind
+    the table are of no more use and go at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
