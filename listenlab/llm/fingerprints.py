@@ -2,14 +2,16 @@
 
 The lexicon keeps the terms within a band of document frequency, that is of
 inverse document frequency: words that nearly every text has and words that
-hardly any other has say little about likeness. ``DRAWS`` random draws each
-order the lexicon into nested subsets, every one half as large as the one
-before. A text is hashed on its sorted distinct terms in the smallest subset
+hardly any other has say less about likeness. Copies of a text count once.
+``DRAWS`` random draws each order all terms into nested subsets, every one half
+as large as the one before; terms outside the lexicon leave them one subset
+earlier. A text is hashed on its sorted distinct terms in the smallest subset
 that still holds any, and its fingerprint is the list of those hashes.
 
 Two fingerprints are as alike as the share of draws whose hashes agree, which
 estimates the overlap of the texts' terms at any length. Equal texts have equal
-fingerprints. A text without a term in the band uses all its terms; null and
+fingerprints. Terms are picked by the same rule whether or not a text has any
+in the band, so a text of common words and its edited copy stay alike. Null and
 empty texts share the fingerprint of no terms.
 """
 
@@ -31,13 +33,13 @@ def _terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, text: str = "text", min_share: float = 0.0005, max_share: float = 0.1) -> DataFrame:
-    """Terms held by ``min_share`` to ``max_share`` of the documents, over all documents.
+    """Terms held by ``min_share`` to ``max_share`` of the distinct texts, over all documents.
 
     ``min_share`` bounds the lexicon: at most the mean number of distinct terms
-    of a document divided by it, however many documents there are.
+    of a text divided by it, however many texts there are.
     """
-    total = docs.count()
-    return (docs.select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").count()
+    total = docs.select(F.xxhash64(text)).distinct().count()
+    return (docs.select(text).distinct().select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").count()
             .where(F.col("count").between(min_share * total, max(max_share * total, 2))).select("term"))
 
 
@@ -46,9 +48,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _digest(hashes: Column, draw: Column) -> Column:
+def _digest(band: Column, rest: Column, draw: Column) -> Column:
     """Hash of the terms in the smallest subset of this draw that holds one of them."""
-    mixed = F.transform(hashes, lambda h: F.shiftrightunsigned(F.xxhash64(h, draw), 2))
+    places = lambda hashes, shift: F.transform(hashes, lambda h: F.shiftrightunsigned(F.xxhash64(h, draw), shift))
+    # A subset holds the places below a power of two, so one more bit keeps a term for one more subset.
+    mixed = F.concat(places(band, 3), places(rest, 2))
     size = lambda m: F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.array_min(m))))
     kept = _let(mixed, lambda m: _let(size(m), lambda n: F.array_sort(F.filter(m, lambda x: x < n))))
     return F.substring(F.lpad(F.hex(F.xxhash64(kept)), 16, "0"), 1, DIGITS)
@@ -61,13 +65,11 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, keys: list[str], text: str
     known = F.broadcast(lexicon.select(F.xxhash64("term").alias("id"), F.lit(True).alias("known")))
     rows = named.select(*keys, F.explode_outer(F.transform("terms", lambda t: F.xxhash64(t))).alias("id")).join(known, "id", "left")
     term = F.col("id")
-    # Only terms in the band are gathered, or all of a text that has none there.
     picked = rows.groupBy(*keys).agg(F.collect_list(F.when(F.col("known"), term)).alias("band"),
                                      F.collect_list(F.when(F.col("known").isNull(), term)).alias("rest"))
-    hashes = picked.select(*keys, F.when(F.size("band") > 0, F.col("band")).otherwise(F.col("rest")).alias("hashes"))
     draws = F.sequence(F.lit(1), F.lit(DRAWS))
-    digests = F.transform(draws, lambda d: F.coalesce(_digest(F.col("hashes"), d), F.lit("0" * DIGITS)))
-    return hashes.select(*keys, F.array_join(digests, "").alias("fingerprint"))
+    digests = F.transform(draws, lambda d: F.coalesce(_digest(F.col("band"), F.col("rest"), d), F.lit("0" * DIGITS)))
+    return picked.select(*keys, F.array_join(digests, "").alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

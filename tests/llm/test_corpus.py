@@ -112,6 +112,26 @@ def test_fingerprints_follow_likeness(spark):
     assert means[0] > 0.5 > 0.25 > means[1]
 
 
+def test_near_copies_in_a_third_of_the_rows_stay_alike(spark):
+    pick = random.Random(9)
+    words = lambda n: [f"w{pick.randrange(400)}" for _ in range(n)]
+    base = [f"b{i}" for i in range(60)]
+    copies = [" ".join(base)] + [" ".join(base[:k] + words(2) + base[k + 2:]) for k in range(0, 58, 2)]
+    docs = documents(spark, [*copies, *(" ".join(words(60)) for _ in range(60))])
+    prints = fingerprints.fingerprint(docs, fingerprints.build_lexicon(docs), ["doc_id"])
+    found = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
+    pairs = spark.createDataFrame([(found[0], found[i], found[i + 30]) for i in range(1, 30)], "a string, near string, far string")
+    means = pairs.select(F.avg(fingerprints.likeness(F.col("a"), F.col("near"))), F.avg(fingerprints.likeness(F.col("a"), F.col("far")))).first()
+    assert means[0] > 0.7 and means[1] < 0.1
+
+
+def test_lexicon_counts_copies_once(spark):
+    pick = random.Random(10)
+    docs = documents(spark, ["one text in many rows"] * 30 + [" ".join(f"w{pick.randrange(400)}" for _ in range(60)) for _ in range(60)])
+    terms = {r["term"] for r in fingerprints.build_lexicon(docs).collect()}
+    assert {"one", "text", "in", "many", "rows"} <= terms
+
+
 def test_neighbours_wrap_around(spark):
     pairs = fingerprints.neighbours(spark.createDataFrame([(3,), (10,), (7,)], "doc_id long")).collect()
     assert {tuple(r) for r in pairs} == {(10, 7), (7, 3), (3, 10)}
