@@ -57,25 +57,30 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose last third comes from the next document."""
-    docs = read_documents(spark, base_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lengths = docs.select("doc_id", F.length("text").alias("n_chars"))
-    pairs = fingerprints.neighbours(docs).join(lengths, "doc_id").withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
-    donors = (docs.join(pairs.withColumnsRenamed({"doc_id": "edited_id", "next_id": "doc_id"}), "doc_id")
-              .select(F.col("edited_id").alias("doc_id"), F.col("doc_id").alias("next_id"), "n_chars", "cut",
-                      F.expr("substring(text, 1, cut)").alias("tail")))
+    # The place in the input tells rows apart that have no id or the same one.
+    docs = read_documents(spark, base_dir)
+    row = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    # The type that saved tables have; joins of any other would cast it and deal out the terms once more.
+    row = row.cast(f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},file:long,at:long>")
+    docs = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    lengths = docs.select("row", F.length("text").alias("n_chars"))
+    following = fingerprints.neighbours(docs, "row").withColumnRenamed("next_id", "next_row")
+    pairs = following.join(lengths, "row").withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
+    donors = (docs.join(pairs.withColumnsRenamed({"row": "edited_row", "next_row": "row"}), "row")
+              .select(F.col("edited_row").alias("row"), "n_chars", "cut", F.expr("substring(text, 1, cut)").alias("tail")))
     edited = F.concat(F.expr("substring(text, 1, n_chars - cut)"), F.col("tail"))
-    both = docs.join(donors, "doc_id").withColumn("edited", edited)
-    facts = ["doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")]
+    both = docs.join(donors, "row").withColumn("edited", edited)
+    facts = ["row", F.col("n_chars").cast("long").alias("n_chars"), F.unhex(F.sha2("edited", 256)).alias("edited_digest")]
     texts = both.select(*facts, F.explode(F.array(
         F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("t"))
-    # The facts go along as keys, so the long texts are joined only once.
-    names = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    # The facts go along as keys, so the long texts are joined only once. Every term carries them: keep them short.
+    names = ["row", "n_chars", "edited_digest"]
     prints = fingerprints.fingerprint(texts.select(*names, "t.*"), saved(fingerprints.build_lexicon(docs)), [*names, "version"])
     prints = saved(prints.groupBy(*names).agg(*(
         F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(name) for v, name in enumerate(["fingerprint", "edited_fingerprint"]))))
-    after = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return prints.join(after, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    after = prints.select(F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    return prints.join(following, "row").join(after, "next_row").select(
+        "row.doc_id", "n_chars", F.lower(F.hex("edited_digest")).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 

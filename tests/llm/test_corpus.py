@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from listenlab.llm import fingerprints, jaccard, mixing, repeats, vectors
+from listenlab.llm import fingerprints, jaccard, mixing, queries, repeats, vectors
 from listenlab.llm.components import connected_components
 
 
@@ -137,6 +137,13 @@ def test_neighbours_wrap_around(spark):
     assert {tuple(r) for r in pairs} == {(10, 7), (7, 3), (3, 10)}
 
 
+def test_documents_without_an_id_get_fingerprints(spark, tmp_path):
+    rows = [(None, "first of no id"), (None, "second of no id"), (4, "four words are here"), (4, "four again"), (9, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.fingerprint_documents(spark, str(tmp_path)).collect()
+    assert Counter((r["doc_id"], r["n_chars"]) for r in found) == Counter((i, len(t or "")) for i, t in rows)
+
+
 def test_mix_reaches_its_targets_and_repeats(spark):
     pick = random.Random(1)
     rows = [(i, "w " * pick.randint(0, 30), pick.choice(["a", "a", "a", "b", "c", None])) for i in range(400)] + [(900, None, "b")]
