@@ -14,6 +14,8 @@ never taken. Of repeated rows any may be taken, each counts for itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -91,10 +93,11 @@ def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
     return histogram[["source_key", "size"]].assign(copies=copies, extra=extra)
 
 
-def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 7) -> DataFrame:
-    """Return ``key``, size, source_size, target and ``copies``, how often the mix holds the document."""
+def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 7,
+        also: Sequence[str] = ()) -> DataFrame:
+    """Return ``key``, size, source_size, target, ``copies``, how often the mix holds the document, and the columns ``also``."""
     source_key = F.when(F.col(source).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source).cast("string")))
-    sized = saved(docs.select(F.col(key).alias("key"), source_key.alias("source_key"), word_count(text).alias("size")))
+    sized = saved(docs.select(F.col(key).alias("key"), source_key.alias("source_key"), word_count(text).alias("size"), *also))
     histogram = saved(sized.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("docs")))
     sources = histogram.groupBy("source_key").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = saved(source_targets(sources, weights))
@@ -104,4 +107,4 @@ def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", source: str
     ranked = rank_in_order(sized.withColumn("order", order), ["source_key", "size"], ["order"], chunk=hash_chunk(F.col("order"), 8))
     copies = F.coalesce(F.col("copies") + (F.col("_rank") <= F.col("extra")).cast("long"), F.lit(0))
     return (ranked.join(F.broadcast(targets), "source_key").join(saved(plan), ["source_key", "size"], "left")
-            .select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies")))
+            .select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"), *also))

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from listenlab.llm import fingerprints, jaccard, mixing, queries, repeats, vectors
 from listenlab.llm.components import connected_components
 
@@ -157,6 +158,18 @@ def test_mix_reaches_its_targets_and_repeats(spark):
     assert dict(zip(mixed["doc_id"], mixed["copies"])) == dict(zip(again["doc_id"], again["copies"]))
 
 
+def test_mixed_rows_follow_the_plan_with_repeated_and_missing_ids(spark):
+    rows = [(1, "one two", "a")] * 3 + [(None, "three four", "a"), (None, "five", "a"), (2, "six", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Counter(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == Counter(rows)
+
+
+def test_one_of_repeated_rows_survives(spark):
+    rows = [(1, "one two", "a")] * 3 + [(2, "One two", "a"), (None, "three four", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Counter(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())) == Counter({rows[0]: 1, rows[4]: 1})
+
+
 def test_fit_counts_finds_an_exact_sum():
     taken = mixing.fit_counts(np.array([6, 10, 15]), np.array([2, 3, 1]), 31)
     assert (np.array([6, 10, 15]) * taken).sum() == 31
