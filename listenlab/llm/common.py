@@ -51,6 +51,11 @@ def bucket(column: str, modulus: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a folder yet to be made, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
@@ -59,7 +64,7 @@ def saved(df: DataFrame) -> DataFrame:
     the table are of no more use and go at once.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
+    path = new_folder(spark)
     before = spark.conf.get(CLEAN_UP, "false")
     spark.conf.set(CLEAN_UP, "true")
     try:

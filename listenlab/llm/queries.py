@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.llm import bpe, fingerprints, jaccard, language, mixing, pii, repeats, secrets, toxicity, vectors
-from listenlab.llm.common import bucket, read_documents, saved
+from listenlab.llm import audit, bpe, codes, fingerprints, jaccard, language, mixing, pii, repeats, secrets, toxicity, vectors, warc
+from listenlab.llm.common import bucket, new_folder, read_documents, saved
 
 RANKS = "byte_bpe_50k.tiktoken"
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -117,3 +118,37 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return repeats.remove_repeats(read_documents(spark, base_dir)).select(
         "doc_id", "n_bytes", parts.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error of all with its label, and a digest of the codebooks."""
+    coded, books = codes.encode(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    coded = saved(coded)
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return audit.audit_filters(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def rewrite_archives(records: DataFrame) -> DataFrame:
+    """Write records of ARC archives as WARC archives, read those again and describe every page in them.
+
+    ``records`` are those of ``warc.read_arc`` with a ``page_id``, null where a
+    record is no page.
+    """
+    path = new_folder(records.sparkSession)
+    warc.write_warc(warc.to_warc(records, "page_id"), path)
+    field = lambda name: F.col("headers")[name]
+    page = lambda name: F.regexp_extract(field(name), r"^<urn:record:(-?\d+)>$", 1).cast("long")
+    revisit = field("warc-type") == "revisit"
+    # A revisit holds no payload, so what it says of the one that it refers to counts.
+    return warc.read_warc(records.sparkSession, path).where(field("warc-type").isin("response", "revisit")).select(
+        page("warc-record-id").alias("page_id"),
+        F.when(revisit, field("payload-length").cast("long")).otherwise(F.length("payload").cast("long")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(field("warc-payload-digest"), ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        field("warc-type").alias("record_type"), F.when(revisit, page("warc-refers-to")).alias("refers_to"))
