@@ -2,10 +2,11 @@
 
 Vectors are turned by pseudo-random rotations, each of three sign flips and
 fast Hadamard transforms. A vector's hash is the axis, with its sign, to which
-it lies closest; two rotations make one bucket. Each table also puts a vector
-into the buckets of its second-closest axes (multiprobe). Pairs that share a
-bucket are verified by their exact cosine, so no wrong link remains; ``TABLES``
-sets how many true ones are found.
+it lies closest; a few rotations make one bucket, the more the more vectors
+there are, so that buckets do not fill up as the table grows. Each table also
+puts a vector into the buckets of its second-closest axes (multiprobe). Pairs
+that share a bucket are verified by their exact cosine, so no wrong link
+remains; ``TABLES`` sets how many true ones are found.
 
 Equal vectors with one label are hashed once. Vectors with a null label, null,
 empty, zero or non-finite ones link with nothing.
@@ -13,14 +14,18 @@ empty, zero or non-finite ones link with nothing.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from listenlab.llm.common import map_batches, saved
 from listenlab.llm.components import connected_components
 
-TABLES = 10
+# Tables by number of rotations. Each finds at least 99.9% of pairs at cosine 0.93 in 64 dimensions.
+TABLES = {2: 6, 3: 8, 4: 12, 5: 20}
 
 
 def rotate(x: np.ndarray, seed: int) -> np.ndarray:
@@ -36,30 +41,32 @@ def rotate(x: np.ndarray, seed: int) -> np.ndarray:
     return x
 
 
-def buckets(x: np.ndarray, table: int) -> np.ndarray:
-    """Four buckets for each row: the two closest axes of two rotations, combined."""
+def buckets(x: np.ndarray, table: int, rotations: int) -> np.ndarray:
+    """Buckets of each row: the two closest axes of every rotation, in all combinations."""
     width = 1 << max(1, (x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
-    closest = []
-    for part in range(2):
-        turned = rotate(x, 2 * table + part)
+    found = np.zeros((len(x), 1), np.int64)
+    for part in range(rotations):
+        turned = rotate(x, rotations * table + part)
         axes = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :2]
-        closest.append(2 * axes + (np.take_along_axis(turned, axes, axis=1) < 0))
-    first, second = closest
-    return (first[:, :, None] * 2 * width + second[:, None, :]).reshape(len(x), 4)
+        closest = 2 * axes + (np.take_along_axis(turned, axes, axis=1) < 0)
+        found = (found[:, :, None] * 2 * width + closest[:, None, :]).reshape(len(x), -1)
+    return found
+
 
+def _bucket_rows(vectors: DataFrame, rotations: int) -> DataFrame:
+    tables = TABLES[rotations]
 
-def _bucket_rows(vectors: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch):
         rows = batch.column("vector").to_pylist()
         for size in sorted({len(r) for r in rows}):
             which = np.array([i for i, r in enumerate(rows) if len(r) == size])
             x = np.array([rows[i] for i in which], float)
             x /= np.abs(x).max(axis=1, keepdims=True)
-            for table in range(TABLES):
-                found = buckets(x, table)
-                at = pa.array(np.repeat(which, 4))
-                yield {"label": batch.column("label").take(at), "bucket": pa.array((found * TABLES + table).ravel()), "key": batch.column("key").take(at)}
+            for table in range(tables):
+                found = buckets(x, table, rotations)
+                at = pa.array(np.repeat(which, found.shape[1]))
+                yield {"label": batch.column("label").take(at), "bucket": pa.array((found * tables + table).ravel()), "key": batch.column("key").take(at)}
 
     kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
     return map_batches(vectors, run, f"label {kinds['label']}, bucket long, key {kinds['key']}")
@@ -67,11 +74,13 @@ def _bucket_rows(vectors: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     def run(batch: pa.RecordBatch):
-        found = []
-        for a, b in zip(batch.column("a_vector").to_pylist(), batch.column("b_vector").to_pylist()):
-            a, b = np.array(a, float), np.array(b, float)
-            found.append(len(a) == len(b) and a @ b / np.sqrt(a @ a) / np.sqrt(b @ b) >= least)
-        yield {name: batch.column(name).filter(pa.array(found, pa.bool_())) for name in ("a", "b")}
+        lengths = [pc.list_value_length(batch.column(name)).to_numpy(zero_copy_only=False) for name in ("a_vector", "b_vector")]
+        for length in np.unique(lengths[0]):
+            same = batch.filter(pa.array((lengths[0] == length) & (lengths[1] == length)))
+            a, b = (same.column(name).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, length) for name in ("a_vector", "b_vector"))
+            dot = lambda x, y: np.einsum("ij,ij->i", x, y)
+            linked = pa.array(dot(a, b) / np.sqrt(dot(a, a)) / np.sqrt(dot(b, b)) >= least)
+            yield {name: same.column(name).filter(linked) for name in ("a", "b")}
 
     side = lambda name: vectors.select(F.col("key").alias(name), F.col("vector").alias(f"{name}_vector"))
     kind = vectors.schema["key"].dataType.simpleString()
@@ -85,7 +94,9 @@ def near_duplicates(table: DataFrame, key: str = "vec_id", vector: str = "embedd
     usable = every.where(F.col("key").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     usable = usable.withColumn("digest", F.xxhash64("vector"))
     firsts = saved(usable.groupBy("label", "vector", "digest").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")))
-    rows = saved(_bucket_rows(firsts.select("key", "vector", "label")))
+    # Enough rotations for about as many buckets as vectors.
+    rotations = min(max(TABLES), max(2, math.ceil(math.log(max(firsts.count(), 1), 128))))
+    rows = saved(_bucket_rows(firsts.select("key", "vector", "label"), rotations))
     a, b = rows.alias("a"), rows.alias("b")
     pairs = (a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.key") < F.col("b.key")))
              .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
