@@ -51,7 +51,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_documents(spark, base_dir).select("doc_id", "text")
     held_out = bucket("doc_id", 5) == 0
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_texts(docs, labels.where(~held_out)))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -24,7 +24,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from listenlab.llm.common import map_batches
+from listenlab.llm.common import map_batches, saved
 
 # Look-alikes and the Latin letters that they imitate.
 HOMOGLYPHS = dict(zip("аеорсухіјѕԁһαορνιτκ", "aeopcyxijsdhaopvitk"))
@@ -101,17 +101,30 @@ def _stems(folded: str) -> set[str]:
     return {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000,
-          min_share: float = 0.02, min_weight: float = 3.0) -> ToxicityModel:
-    """Fit on the labelled rows, or on a hash sample of about ``max_rows`` of them.
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                   max_rows: int = 20_000) -> DataFrame:
+    """Texts with their labels, for training: all of them, or a hash sample of the keys.
+
+    The sample has about ``max_rows`` labels, so it can go to the texts: those are
+    read once and never shuffled. Rows without a key, text or label are left
+    out; a key with several labels counts as toxic if one says so.
+    """
+    marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna()
+    marks = marks.groupBy("key").agg(F.max("toxic").alias("toxic"))
+    total = marks.count()
+    if total > max_rows:
+        marks = marks.where(F.pmod(F.xxhash64("key"), F.lit(2 ** 40)) < 2 ** 40 * max_rows // total)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    return saved(texts.join(F.broadcast(marks), "key").select("text", "toxic"))
+
+
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", min_share: float = 0.02, min_weight: float = 3.0) -> ToxicityModel:
+    """Fit on the labelled rows, which are read several times: ``labelled_texts`` prepares them.
 
     A stem needs ``min_share`` of the toxic texts, which bounds the lexicon, and
     log-odds of at least ``min_weight``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).dropna()
-    total = rows.count()
-    if total > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad:
@@ -150,7 +163,8 @@ def _threshold(rows: DataFrame, model: ToxicityModel) -> float:
     for step, toxic, clean in reversed(steps):
         found, wrong = found + toxic, wrong + clean
         best = max(best, (2 * found / (found + wrong + missed), -step))
-    return 2 ** ((-best[1] - 1) / 8)
+    # A step holds the densities that round to it, so it begins half a step below.
+    return 2 ** ((-best[1] - 0.5) / 8)
 
 
 def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -123,3 +123,18 @@ def test_toxicity_learns_stems_and_sees_through_disguise(spark):
     assert scores[0] >= 0.5 and scores[1] >= 0.5 and scores[2] == scores[3] == scores[4] == 0
     assert toxicity.drop_toxic(docs, model).count() == 3
     assert toxicity.score(docs, toxicity.train(spark.createDataFrame([], "text string, toxic int"))).where("score > 0").count() == 0
+
+
+def test_labels_meet_their_texts(spark):
+    docs = spark.createDataFrame([(1, "a", 7), (2, None, 7), (3, "c", 7), (None, "d", 7), (5, "e", 7)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (3, None), (None, 1), (5, 0)], "doc_id long, toxic int")
+    assert sorted(map(tuple, toxicity.labelled_texts(docs, labels).collect())) == [("a", 1), ("e", 0)]
+    many = spark.range(4000).selectExpr("id doc_id", "'t' text", "1 toxic")
+    assert 300 < toxicity.labelled_texts(many, many, max_rows=400).count() < 500
+
+
+def test_numbers_of_any_length_are_no_address(spark):
+    long = "0" * 5000
+    assert ("ip", 0, 5006) in pii.find_spans(f"{long}.1.1.1")
+    assert not [s for s in pii.find_spans(f"{'9' * 5000}.1.1.1") if s[0] == "ip"]
+    assert pii.redact_text(f"{long}.1.1.1", pii.find_spans(f"{long}.1.1.1")) == "[ip]"
