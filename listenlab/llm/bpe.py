@@ -28,7 +28,9 @@ from listenlab.llm.common import map_batches, text_groups
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 128
-CACHED_PIECES = 800_000
+# Pieces that a task remembers, and ids in one matrix: these bound its memory.
+CACHED_PIECES = 100_000
+MATRIX_IDS = 500_000
 # The same pattern for Python's faster ``re``, whose letters, digits and white
 # space differ only on the characters in ``ODD``; texts with those use PATTERN.
 PLAIN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
@@ -168,9 +170,10 @@ class Tokenizer:
                 put(ids, i, 0, len(ids))
             else:
                 by_width.setdefault((len(raw[i]) + 3) // 4, []).append(i)
-        for found in by_width.values():
-            for at in range(0, len(found), 20_000):
-                part = found[at:at + 20_000]
+        for width, found in by_width.items():
+            rows = MATRIX_IDS // (4 * width + 1)
+            for at in range(0, len(found), rows):
+                part = found[at:at + rows]
                 ids, first, size = self._merge_rows([raw[i] for i in part])
                 put(ids, part, first, size)
         self.index.update(zip(pieces, range(len(self.start), len(self.start) + len(pieces))))
