@@ -106,5 +106,5 @@ def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", source: str
     order = seeded_hash(seed, "key")
     ranked = rank_in_order(sized.withColumn("order", order), ["source_key", "size"], ["order"], chunk=hash_chunk(F.col("order"), 8))
     copies = F.coalesce(F.col("copies") + (F.col("_rank") <= F.col("extra")).cast("long"), F.lit(0))
-    return (ranked.join(F.broadcast(targets), "source_key").join(saved(plan), ["source_key", "size"], "left")
+    return (ranked.join(targets, "source_key").join(saved(plan), ["source_key", "size"], "left")
             .select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"), *also))

@@ -71,7 +71,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 first = NUMBER.match(text, last)
                 rest = ADDRESS_TAIL.match(text, first.end())
                 parts = (first[0], *rest.groups()) if rest else ()
-                keep("ip", last, (rest or first).end(), bool(rest) and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts))
+                keep("ip", last, (rest or first).end(), bool(rest) and all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts))
             if last >= free["card"] and (m := CARD.match(text, last)):
                 digits = m[0].replace(" ", "").replace("-", "")
                 keep("card", last, m.end(), 16 <= len(digits) <= 19 and luhn(digits))

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -75,6 +76,19 @@ def test_similar_vectors_against_all_pairs(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (500, 501, 502, 503))
 
 
+@pytest.mark.parametrize("rotations", vectors.TABLES)
+def test_buckets_find_pairs_near_the_least_cosine(rotations):
+    rng = np.random.default_rng(rotations)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 400, 64)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    near = 0.931 * a + (1 - 0.931 ** 2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    found = np.zeros(len(a), bool)
+    for table in range(vectors.TABLES[rotations]):
+        own, other = (vectors.buckets(x, table, rotations) for x in (a, near))
+        found |= (own[:, :, None] == other[:, None, :]).any(axis=(1, 2))
+    assert found.mean() >= 0.99
+
+
 def test_repeated_passages_equal_brute_force(spark):
     pick = random.Random(6)
     prose = lambda n: "".join(pick.choices("abcdefgh é", k=n))
@@ -164,6 +178,25 @@ def test_mixed_rows_follow_the_plan_with_repeated_and_missing_ids(spark):
     assert Counter(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == Counter(rows)
 
 
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = [(1, "one two", "a", 5, "x", 2, 3), (2, "three", "b", 6, "y", 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, copies string, _row int, doc int")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
+
+
+def test_all_stages_in_a_row(spark, tmp_path):
+    # Invented texts: half of them hold a made-up bad word, which the labels mark as toxic.
+    pick = random.Random(11)
+    prose = lambda: " ".join(f"w{pick.randrange(3000)}" for _ in range(30))
+    texts = [prose() + (" grumblefoo " if i % 2 else " ") + prose() for i in range(60)] + [None, ""]
+    texts += [texts[0], texts[2] + " more"]
+    spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, i % 2) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in rows} == set(range(0, 60, 2)) and all(r["ids"] for r in rows)
+
+
 def test_one_of_repeated_rows_survives(spark):
     rows = [(1, "one two", "a")] * 3 + [(2, "One two", "a"), (None, "three four", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
