@@ -165,6 +165,12 @@ def liked_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.liked_centroid(requests, zcat)
 
 
+def recommend_audio_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request, the 20 tracks that sound most like the liked ones."""
+    requests, tracks, audio = _t(spark, base_dir, "like_requests", "tracks", "audio_features")
+    return recommend.recommend_audio_content(requests, tracks, audio, k=20)
+
+
 def recommend_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request, the 20 tracks closest to the liked centroid."""
     requests, tracks = _t(spark, base_dir, "like_requests", "tracks")
