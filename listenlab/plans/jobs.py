@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import clean, evaluate, ingest, labels, prepare, profile, recommend
+from listenlab.operators import artists as credits, backtest, clean, evaluate, ingest, labels, prepare, profile, recommend
 from listenlab.sources.tables import profile_long, read_table
 
 
@@ -55,6 +55,18 @@ def track_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.track_features(tracks)
 
 
+def genre_profile_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each listener's plays fall to each genre."""
+    listens, artists = _t(spark, base_dir, "listens", "artists")
+    return credits.genre_profile(listens, artists)
+
+
+def plan_missing_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks and artists to look up next, in batches of 50."""
+    listens, tracks, artists = _t(spark, base_dir, "listens", "tracks", "artists")
+    return credits.missing_lookups(listens, tracks, artists)
+
+
 # -- labels, joins and aggregates -----------------------------------------
 
 def track_playcounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,6 +177,12 @@ def liked_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.liked_centroid(requests, zcat)
 
 
+def compare_recommenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the content and the collaborative recommender foresee the plays from June 2026 on."""
+    listens, tracks = _t(spark, base_dir, "listens", "tracks")
+    return backtest.compare_recommenders(listens, tracks)
+
+
 def recommend_audio_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request, the 20 tracks that sound most like the liked ones."""
     requests, tracks, audio = _t(spark, base_dir, "like_requests", "tracks", "audio_features")

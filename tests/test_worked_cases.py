@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from listenlab.operators import evaluate, labels, prepare, profile, recommend
+from listenlab.operators import backtest, evaluate, labels, prepare, profile, recommend
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -51,9 +51,8 @@ def scores(df, key="track_id", value="score_cb"):
     return {r[key]: round(r[value], 6) for r in df.collect()}
 
 
-@pytest.mark.parametrize("grid", [None, 2, 8])
-def test_content_scores_liked_t1(spark, tracks, grid):
-    out = recommend.content_scores(requests(spark, [(1, None, "t1")]), tracks, k=20, grid=grid)
+def test_content_scores_liked_t1(spark, tracks):
+    out = recommend.content_scores(requests(spark, [(1, None, "t1")]), tracks, k=20)
     assert scores(out) == {"t2": 0.825477, "t5": 0.063218, "t4": -0.87338, "t3": -0.994325}
     ranks = [r["track_id"] for r in out.orderBy("rank").collect()]
     assert ranks == ["t2", "t5", "t4", "t3"]
@@ -72,7 +71,7 @@ def test_content_scores_centroids(spark, tracks):
 
 
 def test_content_top_k_cut(spark, tracks):
-    out = recommend.content_scores(requests(spark, [(1, None, "t1")]), tracks, k=2, grid=4)
+    out = recommend.content_scores(requests(spark, [(1, None, "t1")]), tracks, k=2)
     assert [r["track_id"] for r in out.orderBy("rank").collect()] == ["t2", "t5"]
 
 
@@ -90,6 +89,16 @@ def test_collaborative_target_u1(spark, listens, hot):
     assert scores(out, value="score_cf") == {"t3": 1.058199, "t5": 0.258199, "t4": 0.0}
 
 
+def test_later_plays_do_not_help_to_foresee_them(spark, tracks):
+    early, late = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
+    rows = [("u1", early, "t1"), ("u2", early, "t1"), ("u2", early, "t2"), ("u1", late, "t2"), ("u1", late, "new"), ("u2", late, "new"), ("u3", late, "new")]
+    plays = spark.createDataFrame(rows, "user_id string, played_at timestamp, track_id string")
+    found = {r["recommender"]: r for r in backtest.compare_recommenders(plays, tracks).collect()}
+    # Nobody had played "new" before the cut, so only t2 can be foreseen, and only for u1.
+    row = found["collaborative"]
+    assert (row["n_listeners"], row["hit_rate"], row["recall"]) == (2, 0.5, 0.25) and round(row["precision"], 6) == 0.025
+
+
 def test_collaborative_scores_that_round_to_zero_tie_by_track(spark):
     plays = spark.createDataFrame(
         [("u1", "a", 1), ("u1", "b", 3000), ("u2", "a", 1), ("u2", "c", 3000), ("u2", "z", 1), ("u3", "d", 1), ("u3", "e", 1)],
