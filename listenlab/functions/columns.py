@@ -72,14 +72,21 @@ def release_year(date_text: str | Column) -> Column:
 
 # A date and a time of day, and the offset from UTC that may follow.
 INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-OFFSET_SHAPE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+OFFSET_SHAPE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
-def parse_instant(text: str | Column) -> Column:
-    """Timestamp of a text with date and time; without an offset it is UTC, other text gives null."""
+def parse_instant(text: str | Column, strict: bool = False) -> Column:
+    """Timestamp of a text with date and time; without an offset it is UTC.
+
+    Other text gives null, or fails the query if ``strict``; null stays null.
+    """
     trimmed = F.btrim(col(text))
     zoned = F.when(trimmed.rlike(OFFSET_SHAPE), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    return F.when(trimmed.rlike(INSTANT_SHAPE), F.try_to_timestamp(zoned))
+    parsed = F.when(trimmed.rlike(INSTANT_SHAPE), F.try_to_timestamp(zoned))
+    if strict:
+        failed = F.raise_error(F.concat(F.lit("not a time: "), col(text))).cast("timestamp")
+        return F.when(col(text).isNull() | parsed.isNotNull(), parsed).otherwise(failed)
+    return parsed
 
 
 def bool_to_int(c: str | Column) -> Column:

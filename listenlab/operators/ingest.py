@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from listenlab.operators.clean import (FIRST_ARTISTS, FIRST_TRACKS, dedup_artists, dedup_listens,
                                        dedup_tracks)
-from listenlab.sources.landed import (ARTIST, TRACK, first_landing_per_page, joined_ids, parsed, play_rows,
+from listenlab.sources.landed import (ARTIST, NAMED, TRACK, USER, elements, first_landing_per_page, joined_ids, play_rows,
                                       quarantine_reason, usable)
 
 RESPONSE_COLUMNS = ["response_id", "user_id", "endpoint", "time_range", "page_offset",
@@ -42,23 +42,16 @@ def dedup_landed_responses(responses: DataFrame) -> DataFrame:
 
 def normalize_users(responses: DataFrame) -> DataFrame:
     """One profile per account ID, from its latest usable ``me`` response."""
-    me = parsed(responses, "me").where(F.col("j.id").isNotNull())
+    me = usable(responses, "me").withColumn("j", F.from_json("body", USER)).where(F.col("j.id").isNotNull())
     picked = me.groupBy(F.col("j.id").alias("user_id")).agg(
         F.max_by(F.col("j"), F.struct("fetched_at", "response_id")).alias("_j"))
     return picked.select("user_id", F.col("_j.display_name").alias("display_name"),
                          F.col("_j.country").alias("country"), F.col("_j.product").alias("product"))
 
 
-def _lookup_elements(responses: DataFrame, endpoint: str, field: str) -> DataFrame:
-    """Non-null elements with a non-null id from lookup responses, with their order.
-
-    Elements are parsed one by one, so an odd one does not cost its page.
-    """
-    elements = F.from_json("body", f"struct<{field}:array<string>>")[field]
-    rows = (usable(responses, endpoint)
-            .select("response_id", "fetched_at", F.posexplode(elements).alias("pos", "text"))
-            .withColumn("e", F.from_json("text", {"tracks": TRACK, "artists": ARTIST}[field])))
-    return rows.where(F.col("e").isNotNull() & F.col("e.id").isNotNull())
+def _lookup_elements(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Elements with an id from lookup responses, with their order."""
+    return elements(usable(responses, endpoint), {"tracks": TRACK, "artists": ARTIST}[endpoint], endpoint).where(F.col("e.id").isNotNull())
 
 
 def _first_by_id(elements: DataFrame) -> DataFrame:
@@ -80,12 +73,12 @@ def track_record_columns(e: str = "e") -> list:
 
 def normalize_tracks(responses: DataFrame) -> DataFrame:
     """One catalogue row per track ID from usable track lookups (first candidate)."""
-    return _first_by_id(_lookup_elements(responses, "tracks", "tracks")).select(*track_record_columns())
+    return _first_by_id(_lookup_elements(responses, "tracks")).select(*track_record_columns())
 
 
 def normalize_artists(responses: DataFrame) -> DataFrame:
     """One row per artist ID from usable artist lookups (first candidate)."""
-    first = _first_by_id(_lookup_elements(responses, "artists", "artists"))
+    first = _first_by_id(_lookup_elements(responses, "artists"))
     return first.select(
         F.col("e.id").alias("artist_id"), F.col("e.name").alias("artist_name"),
         F.coalesce(F.array_join("e.genres", ","), F.lit("")).alias("genres"),
@@ -106,11 +99,8 @@ def top_items_slice(responses: DataFrame, time_range: str = "medium_term",
     """Ranks ``offset+1 .. offset+limit`` of each user's top tracks and artists."""
     parts = []
     for endpoint, entity in (("top_tracks", "tracks"), ("top_artists", "artists")):
-        pages = parsed(responses, endpoint).where(F.col("time_range") == time_range).drop("j")
-        pages = first_landing_per_page(pages).withColumn("j", F.from_json(
-            "body", f"struct<items:array<struct<id:string,name:string>>>"))
-        items = pages.select("user_id", "page_offset", F.posexplode("j.items").alias("pos", "e"))
-        items = items.where(F.col("e").isNotNull())
+        pages = usable(responses.where(F.col("time_range") == time_range), endpoint)
+        items = elements(first_landing_per_page(pages), NAMED).where(F.col("e").isNotNull())
         rank = (F.col("page_offset") + F.col("pos") + 1).cast("int")
         parts.append(items.select("user_id", F.lit(entity).alias("entity"), rank.alias("rank"),
                                   F.col("e.id").alias("item_id"), F.col("e.name").alias("item_name")))
@@ -141,26 +131,19 @@ def lookup_top_artists(responses: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def _playlist_pages(responses: DataFrame) -> DataFrame:
-    usable_pages = parsed(responses, "playlists").drop("j").unionByName(
-        parsed(responses, "playlist_items").drop("j"))
-    return first_landing_per_page(usable_pages, ("user_id", "endpoint", "playlist_id", "page_offset"))
+    return first_landing_per_page(usable(responses, ["playlists", "playlist_items"]), ("user_id", "endpoint", "playlist_id", "page_offset"))
 
 
 def _playlists(pages: DataFrame) -> DataFrame:
     """Distinct (user, playlist id) with the name from its first listing."""
-    lists = (pages.where(F.col("endpoint") == "playlists")
-             .withColumn("j", F.from_json("body", "struct<items:array<struct<id:string,name:string>>>"))
-             .select("user_id", "fetched_at", "response_id", F.posexplode("j.items").alias("pos", "e"))
-             .where(F.col("e.id").isNotNull()))
+    lists = elements(pages.where(F.col("endpoint") == "playlists"), NAMED).where(F.col("e.id").isNotNull())
     return lists.groupBy("user_id", F.col("e.id").alias("playlist_id")).agg(
         F.min_by(F.col("e.name"), F.struct("fetched_at", "response_id", "pos")).alias("playlist_name"))
 
 
 def _playlist_entries(pages: DataFrame) -> DataFrame:
-    items = (pages.where(F.col("endpoint") == "playlist_items")
-             .withColumn("j", F.from_json("body", f"struct<items:array<struct<track:{TRACK}>>>"))
-             .select("user_id", "playlist_id", "page_offset", F.posexplode("j.items").alias("pos", "e")))
-    return (items.where(F.col("e.track").isNotNull() & F.col("e.track.id").isNotNull())
+    items = elements(pages.where(F.col("endpoint") == "playlist_items"), f"struct<track:{TRACK}>")
+    return (items.where(F.col("e.track.id").isNotNull())
             .withColumn("position", (F.col("page_offset") + F.col("pos")).cast("int")))
 
 

@@ -19,35 +19,29 @@ TRACK = (f"struct<id:string,name:string,album:{ALBUM},artists:array<{ARTIST_REF}
 ARTIST = ("struct<id:string,name:string,genres:array<string>,followers:struct<total:bigint>,"
           "popularity:int>")
 
-BODY_SCHEMAS = {
-    "me": "struct<id:string,display_name:string,country:string,product:string>",
-    "top_tracks": f"struct<items:array<{TRACK}>>",
-    "top_artists": f"struct<items:array<{ARTIST}>>",
-    "tracks": f"struct<tracks:array<{TRACK}>>",
-    "artists": f"struct<artists:array<{ARTIST}>>",
-    "recently_played": f"struct<items:array<struct<played_at:string,track:{TRACK},context:struct<type:string>>>>",
-    "playlists": "struct<items:array<struct<id:string,name:string>>>",
-    "playlist_items": f"struct<items:array<struct<track:{TRACK}>>>",
-}
+USER = "struct<id:string,display_name:string,country:string,product:string>"
+NAMED = "struct<id:string,name:string>"
+PLAY = f"struct<played_at:string,track:{TRACK},context:struct<type:string>>"
 
 # Reasons a landed response is unusable, in the order they are checked.
 QUARANTINE_REASONS = ["status", "null_body", "not_json", "empty_body", "error_body"]
 
 
-def body_keys(body: str | Column = "body") -> Column:
-    """Top-level keys of a JSON object body; null unless the whole body is one object.
+def is_object(body: str = "body") -> Column:
+    """Whether the whole body is one JSON object.
 
-    A JSON parser stops after the object, so the body is also read as the only
-    element of a list: text after the object breaks the list.
+    A JSON parser stops where a value ends. So the body is read as the first of
+    two elements of a list, the other being its digest: text after the object
+    either breaks the list or keeps the digest from its place.
     """
-    text = F.col(body) if isinstance(body, str) else body
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.when(F.size(alone) == 1, F.json_object_keys(text))
+    text, digest = F.col(body), F.md5(body)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
+    return (F.size(both) == 2) & (F.get(both, 1) == digest) & F.btrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def quarantine_reason() -> Column:
     """The first reason that makes a response unusable, or null if usable."""
-    keys = body_keys()
+    keys = F.when(is_object(), F.json_object_keys("body"))
     return (F.when(F.col("status") != 200, "status")
             .when(F.col("body").isNull(), "null_body")
             .when(keys.isNull(), "not_json")
@@ -57,16 +51,22 @@ def quarantine_reason() -> Column:
 
 def usable(responses: DataFrame, endpoint: str | list[str] | None = None) -> DataFrame:
     """Responses with status 200 whose body parses as a JSON object."""
-    ok = (F.col("status") == 200) & body_keys().isNotNull()
+    ok = (F.col("status") == 200) & is_object()
     if endpoint is not None:
         eps = [endpoint] if isinstance(endpoint, str) else endpoint
         ok = ok & F.col("endpoint").isin(eps)
     return responses.where(ok)
 
 
-def parsed(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Usable responses of one endpoint with the body parsed as ``j``."""
-    return usable(responses, endpoint).withColumn("j", F.from_json("body", BODY_SCHEMAS[endpoint]))
+def elements(responses: DataFrame, kind: str, field: str = "items") -> DataFrame:
+    """One row per element of a list in the bodies: its place ``pos`` and the element ``e``.
+
+    Elements are parsed one by one as ``kind``, so an odd one costs only itself:
+    it is null, as are those that are no objects.
+    """
+    texts = F.from_json("body", f"struct<{field}:array<string>>")[field]
+    rows = responses.select(*(c for c in responses.columns if c != "body"), F.posexplode(texts).alias("pos", "_text"))
+    return rows.withColumn("e", F.when(F.col("_text").startswith("{"), F.from_json("_text", kind))).drop("_text")
 
 
 def first_landing_per_page(responses: DataFrame,
@@ -96,12 +96,9 @@ def play_rows(responses: DataFrame) -> DataFrame:
     Adds ``response_id``, ``fetched_at`` and ``pos`` (0-based list position)
     to the play columns, so callers can choose among repeats.
     """
-    rp = parsed(responses, "recently_played")
-    items = rp.select("response_id", "user_id", "fetched_at",
-                      F.posexplode("j.items").alias("pos", "it"))
-    return items.select(
+    return elements(usable(responses, "recently_played"), PLAY).select(
         "response_id", "fetched_at", "pos", "user_id",
-        parse_instant("it.played_at").alias("played_at"),
-        F.col("it.track.id").alias("track_id"),
-        joined_ids(F.col("it.track.artists")).alias("artist_ids"),
-        F.col("it.context.type").alias("context_type"))
+        parse_instant("e.played_at").alias("played_at"),
+        F.col("e.track.id").alias("track_id"),
+        joined_ids(F.col("e.track.artists")).alias("artist_ids"),
+        F.col("e.context.type").alias("context_type"))
