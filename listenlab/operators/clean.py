@@ -17,15 +17,16 @@ from listenlab.functions.columns import (bool_to_int, clean_primary_artist, firs
 def first_per_key(df: DataFrame, key: str, order: str = "fetched_at") -> DataFrame:
     """Keep the row with the smallest ``order`` for every non-null ``key``.
 
-    Rows tied on ``(key, order)`` are assumed identical, so any of them will do.
-    A row without an order comes last, but is kept if the key has no other.
+    Rows tied on ``(key, order)`` are assumed identical, so any of them will do,
+    unless a column ``record`` gives their place in an export: then the first
+    counts. A row without an order comes last, but is kept if the key has no other.
     Columns keep their names and order.
     """
     cols = df.columns
     others = [c for c in cols if c != key]
     picked = (df.where(F.col(key).isNotNull())
               .groupBy(key)
-              .agg(F.min_by(F.struct(*others), F.struct(F.col(order).isNull(), order)).alias("_row")))
+              .agg(F.min_by(F.struct(*others), F.struct(F.col(order).isNull(), order, *({"record"} & set(cols)))).alias("_row")))
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
@@ -47,7 +48,7 @@ def dedup_tracks(tracks: DataFrame, columns: list[str] | None = None) -> DataFra
     result is the same projection of the full de-duplication.
     """
     if columns is not None:
-        keep = ["track_id", *[c for c in columns if c not in ("track_id", "fetched_at")], "fetched_at"]
+        keep = ["track_id", *[c for c in columns if c not in ("track_id", "fetched_at")], "fetched_at", *({"record"} & set(tracks.columns))]
         tracks = tracks.select(*keep)
     return first_per_key(tracks, "track_id", "fetched_at")
 
@@ -55,7 +56,7 @@ def dedup_tracks(tracks: DataFrame, columns: list[str] | None = None) -> DataFra
 def dedup_artists(artists: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The earliest-fetched snapshot of every artist (null IDs dropped)."""
     if columns is not None:
-        keep = ["artist_id", *[c for c in columns if c not in ("artist_id", "fetched_at")], "fetched_at"]
+        keep = ["artist_id", *[c for c in columns if c not in ("artist_id", "fetched_at")], "fetched_at", *({"record"} & set(artists.columns))]
         artists = artists.select(*keep)
     return first_per_key(artists, "artist_id", "fetched_at")
 

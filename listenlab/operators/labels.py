@@ -29,7 +29,7 @@ def build_items(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     exactly; artist columns get the prefix ``artist_`` and are null when no
     artist matches.
     """
-    items = dedup_tracks(tracks).drop("fetched_at")
+    items = dedup_tracks(tracks).drop("fetched_at", "record")
     items = items.withColumn("primary_artist_id", first_list_entry("artist_ids"))
     art = dedup_artists(artists).select(
         *[F.col(c).alias(f"artist_{c}") for c in ARTIST_COLUMNS])

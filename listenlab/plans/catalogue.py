@@ -1,8 +1,7 @@
 """Catalogue maintenance: keep the latest snapshot of every track.
 
 The current catalogue is a Parquet table bucketed by a hash of track_id.
-Snapshots are applied in batches (here: by fetch month, oldest first); each
-batch is upserted into the buckets it touches, keeping the row with the
+A batch of snapshots is upserted into the buckets it touches, keeping the row with the
 latest ``fetched_at`` per track. Because "latest per key" is associative,
 commutative and idempotent, applying batches in any order, or twice, gives
 the same table.
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from listenlab.operators.clean import last_per_key
 from listenlab.session import output_dir
 from listenlab.sources.tables import read_table
-from listenlab.sources.upsert import upsert_partitions
+from listenlab.sources.upsert import read_if_exists, upsert_partitions
 
 TRACK_BUCKETS = 32
 
@@ -34,15 +33,14 @@ def upsert_snapshots(snapshots: DataFrame, path: str, buckets: int = TRACK_BUCKE
 
 
 def merge_track_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the track export to the current catalogue, one fetch month per batch."""
+    """Apply all snapshots of the track export to the current catalogue, in one pass."""
     tracks = read_table(spark, base_dir, "tracks")
     tag = hashlib.md5(base_dir.encode()).hexdigest()[:10]
     path = f"{output_dir(spark, 'catalogue')}/{tag}/tracks_current"
-    month = F.date_trunc("month", F.timestamp_micros(F.unix_micros("fetched_at")))
-    months = sorted(r[0] for r in tracks.select(month.alias("m")).distinct().collect())  # one row per month
-    for m in months:
-        upsert_snapshots(tracks.where(month == F.lit(m)), path)
-    return spark.read.parquet(path).select(*tracks.columns)
+    upsert_snapshots(tracks, path)
+    if read_if_exists(spark, path) is None:  # no track has an ID
+        return tracks.limit(0)
+    return read_if_exists(spark, path).select(*tracks.columns)
 
 
 MERGE_TRACK_SNAPSHOTS_SQL = """

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from listenlab.operators import evaluate, labels, prepare, train
 from listenlab.plans.jobs import _t
 from listenlab.session import checkpoint_dir, output_dir
+from listenlab.sources.tables import write_table
+from listenlab.sources.versions import new_version
 
 PAIR_KEYS = ["user_id", "track_id"]
 COMPARISON = [("random_forest", 0), ("gradient_boosting", 1), ("boosted_fast", 2)]
@@ -64,11 +66,15 @@ def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_preference_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the three candidates on one split, report them and save the best.
+    """Fit the three candidates on one split, report them and save the best."""
+    return fit_and_save_best(spark, base_dir)[0]
 
-    The best model by macro F1 (earliest candidate on ties) is saved with its
-    preprocessing under ``output_dir(spark, "models")/best``; the report is
-    written next to it and returned.
+
+def fit_and_save_best(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """The comparison report, and the folder of the model with the best macro F1 (the earliest on ties).
+
+    The model is saved with its preprocessing under ``output_dir(spark,
+    "models")/best`` and the report next to it; those of earlier runs stay.
     """
     tr, te = _sides(comparison_split(spark, base_dir))
     models = {n: fit_comparison_model(n, tr) for n, _ in COMPARISON}
@@ -79,11 +85,11 @@ def compare_preference_models(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = _materialize(scored)
     report = evaluate.model_report(scored)
     out = output_dir(spark, "models")
-    report.write.mode("overwrite").parquet(f"{out}/model_report")
-    report = spark.read.parquet(f"{out}/model_report")
+    report = spark.read.parquet(write_table(report, f"{out}/model_report"))
     best = report.where(F.col("is_best")).select("model").first()["model"]
-    train.save_model(models[best], f"{out}/best")
-    return report
+    folder = new_version(f"{out}/best")
+    train.save_model(models[best], folder)
+    return report, folder
 
 
 def predict_preference(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,8 +102,7 @@ def predict_preference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the best comparison model, reload it and score the holdout rows with it."""
-    compare_preference_models(spark, base_dir)
-    model = train.load_model(f"{output_dir(spark, 'models')}/best")
+    model = train.load_model(fit_and_save_best(spark, base_dir)[1])
     _, te = _sides(comparison_split(spark, base_dir))
     return train.predict(model, te, PAIR_KEYS + ["preference"])
 

@@ -3,7 +3,8 @@
 Each stage reads its inputs from ``base_dir``, writes its outputs under
 ``output_dir(spark, <stage>)`` (``listenlab.output.dir`` when set, else the
 shared checkpoint folder), and returns its main table read back from what it
-wrote. Reading back cuts the lineage, so a lost executor later recomputes
+wrote. Each run writes a new version, so results of earlier runs, also of
+other inputs, stay readable. Reading back cuts the lineage, so a lost executor later recomputes
 from the written files rather than from the raw inputs.
 """
 
@@ -13,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.operators import clean, evaluate, ingest, labels, profile, recommend
 from listenlab.plans.jobs import _t
-from listenlab.session import output_dir
-from listenlab.sources.tables import profile_long, write_table
+from listenlab.session import checkpoint_dir, output_dir
+from listenlab.sources.tables import load_raw, profile_long, write_table
 
 
 def _land(spark: SparkSession, df: DataFrame, stage: str, name: str,
           skip_if_empty: bool = False) -> DataFrame | None:
-    path = f"{output_dir(spark, stage)}/{name}"
-    if not write_table(df, path, skip_if_empty=skip_if_empty):
-        return None
-    return spark.read.parquet(path)
+    folder = write_table(df, f"{output_dir(spark, stage)}/{name}", skip_if_empty=skip_if_empty)
+    return spark.read.parquet(folder) if folder else None
 
 
 def collect_landed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,6 +62,19 @@ def label_from_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return _land(spark, out, "label_from_raw", "items_labeled").select(*labels.LABEL_COLUMNS)
 
 
+def label_csv_exports(spark: SparkSession, export_dir: str, threshold: int = 2, strict: bool = False) -> DataFrame:
+    """Labelled items from headered CSV exports of tracks, artists and listens.
+
+    The first record of a track or artist counts. The items are also written as
+    headered CSV. ``strict`` fails on a play time that does not parse.
+    """
+    raw = load_raw(spark, export_dir, strict=strict)
+    checkpoint_dir(spark)
+    items = labels.labelled_items(raw["tracks"], raw["artists"], raw["listens"], threshold).checkpoint()
+    write_table(items, f"{output_dir(spark, 'label_exports')}/items_labeled", fmt="csv")
+    return items
+
+
 def taste_profile_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored taste profile: (metric, value) rows, replacing the previous one."""
     tracks, listens = _t(spark, base_dir, "tracks", "listens")

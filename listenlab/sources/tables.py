@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listenlab.functions.columns import parse_instant
+from listenlab.sources.versions import write_version
 
 # Declared schemas of the raw CSV exports. Integer columns that a writer may
 # have widened to floats because of missing values (``123.0``) are read as
@@ -47,12 +48,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def load_raw(spark: SparkSession, raw_dir: str, fmt: str = "csv") -> dict[str, DataFrame]:
+def load_raw(spark: SparkSession, raw_dir: str, fmt: str = "csv", strict: bool = False) -> dict[str, DataFrame]:
     """Read the raw tracks, artists and listens exports.
 
-    CSV files carry a header, double their quotes and may hold newlines inside
-    quoted fields. ``played_at`` is parsed tolerantly: text that is not a
-    timestamp becomes null and the row stays. A missing file is an error.
+    CSV exports are a file or a folder of files. They carry a header, double
+    their quotes and may hold line breaks inside quoted fields. An empty field is
+    null; other text stays as it is. Tracks and artists get a column ``record``,
+    their place in the export, which tells the first of several records. A
+    ``played_at`` that is no timestamp becomes null and the row stays, or fails
+    the query if ``strict``. A missing export is an error.
     """
     out = {}
     for name, schema in RAW_CSV_SCHEMAS.items():
@@ -60,13 +64,17 @@ def load_raw(spark: SparkSession, raw_dir: str, fmt: str = "csv") -> dict[str, D
             out[name] = read_table(spark, raw_dir, name)
             continue
         df = (spark.read.schema(schema)
-              .option("header", True).option("escape", '"').option("multiLine", True)
+              .option("header", True).option("escape", '"').option("multiLine", True).option("lineSep", "\n")
               .option("mode", "PERMISSIVE")
               .csv(os.path.join(raw_dir, f"{name}.csv")))
+        # Files with line breaks in fields are read whole, so rows are numbered in the order of their file.
+        record = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+        df = df.select(*(F.nullif(c, F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes),
+                       *([] if name == "listens" else [record.alias("record")]))
         for column, kind in _INTEGER_COLUMNS.get(name, {}).items():
             df = df.withColumn(column, F.col(column).cast(kind))
         if name == "listens":
-            df = df.withColumn("played_at", parse_instant("played_at"))
+            df = df.withColumn("played_at", parse_instant("played_at", strict))
         out[name] = df
     return out
 
@@ -77,21 +85,15 @@ def load_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).option("inferSchema", True).csv(path))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                skip_if_empty: bool = False) -> bool:
-    """Overwrite ``path`` with ``df``; returns whether anything was written.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_if_empty: bool = False) -> str | None:
+    """Write ``df`` as the new version of the table at ``path``; returns the version's folder.
 
     ``skip_if_empty`` leaves an empty result unwritten (the collect stage does
     not land an empty play table).
     """
     if skip_if_empty and df.isEmpty():
-        return False
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
-    else:
-        writer.parquet(path)
-    return True
+        return None
+    return write_version(df, path, fmt)
 
 
 def profile_long(profile: DataFrame) -> DataFrame:

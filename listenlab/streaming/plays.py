@@ -111,7 +111,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, home: str) -> None:
     dates = [r[0] for r in plays.select("play_date").distinct().collect()]
     if not dates:
         return
-    stored = spark.read.parquet(f"{home}/plays").where(F.col("play_date").isin(dates))
+    stored = read_if_exists(spark, f"{home}/plays").where(F.col("play_date").isin(dates))
     counts = (stored.withColumn("window_start", utc_hour_start("played_at"))
               .groupBy("play_date", "track_id", "window_start")
               .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")))
