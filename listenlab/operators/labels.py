@@ -285,21 +285,32 @@ ITEM_NUMERIC = AUDIO_NUMERIC_FEATURES + ["popularity", "followers", "popularity_
 ITEM_CATEGORICAL = ["mode", "key", "time_signature"]
 
 
-def conform_features(tracks: DataFrame, artists: DataFrame, audio_features: DataFrame) -> DataFrame:
-    """The item model's fifteen features per catalogue track, gaps filled.
+def absent_features(items: DataFrame) -> list[str]:
+    """The item model's features that a table does not have, neither by name nor with the prefix of an artist's columns."""
+    return [f for f in [*ITEM_NUMERIC, *ITEM_CATEGORICAL] if not {f, f"artist_{f}"} & set(items.columns)]
+
+
+def with_item_features(items: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and the item model's fifteen features, gaps and absent columns filled.
 
-    Numeric features become double with 0 for missing or unmatched values;
-    categorical ones become the decimal text of the stored integer, or UNK.
+    Numeric features become double with 0 for what is missing; categorical ones
+    become the decimal text of the stored integer, or UNK.
     """
+    stored = lambda f: F.col(f if f in items.columns else f"artist_{f}")
+    absent = absent_features(items)
+    value = lambda f, kind, fill: (F.lit(fill) if f in absent else F.coalesce(stored(f).cast(kind), F.lit(fill))).alias(f)
+    return items.select(*keep, *(value(f, "double", 0.0) for f in ITEM_NUMERIC), *(value(f, "string", "UNK") for f in ITEM_CATEGORICAL))
+
+
+def conform_features(tracks: DataFrame, artists: DataFrame, audio_features: DataFrame) -> DataFrame:
+    """The item model's features per catalogue track; feature columns that the tables lack are added."""
     items = dedup_tracks(tracks, ["popularity", "artist_ids"]).select(
         "track_id", "popularity", first_list_entry("artist_ids").alias("_artist"))
-    art = dedup_artists(artists, ["followers", "popularity_artist"]).select(F.col("artist_id").alias("_artist"), "followers", "popularity_artist")
-    af = audio_features.select("track_id", *AUDIO_NUMERIC_FEATURES, *ITEM_CATEGORICAL)
-    joined = items.join(art, "_artist", "left").join(af, "track_id", "left")
-    return joined.select(
-        "track_id",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ITEM_NUMERIC],
-        *[F.coalesce(F.col(c).cast("string"), F.lit("UNK")).alias(c) for c in ITEM_CATEGORICAL])
+    known = lambda table, names: [c for c in names if c in table.columns]
+    followed = known(artists, ["followers", "popularity_artist"])
+    art = dedup_artists(artists, followed).select(F.col("artist_id").alias("_artist"), *followed)
+    af = audio_features.select("track_id", *known(audio_features, AUDIO_NUMERIC_FEATURES + ITEM_CATEGORICAL))
+    return with_item_features(items.join(art, "_artist", "left").join(af, "track_id", "left"), ["track_id"])
 
 
 CONFORM_FEATURES_SQL = f"""

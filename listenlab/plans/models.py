@@ -10,6 +10,9 @@ keys, label, prediction, score), which the evaluation operators consume.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listenlab.operators import evaluate, labels, prepare, train
@@ -67,11 +70,20 @@ def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_preference_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the three candidates on one split, report them and save the best."""
-    return fit_and_save_best(spark, base_dir)[0]
+    return fit_and_save_best(spark, base_dir).report
+
+
+@dataclass
+class Comparison:
+    """Report and scored holdout of the candidates, and the folder of the best one's model."""
+
+    report: DataFrame
+    scored: DataFrame
+    folder: str
 
 
-def fit_and_save_best(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
-    """The comparison report, and the folder of the model with the best macro F1 (the earliest on ties).
+def fit_and_save_best(spark: SparkSession, base_dir: str) -> Comparison:
+    """Fit the candidates on one split; that of the best macro F1 is saved (the earliest on ties).
 
     The model is saved with its preprocessing under ``output_dir(spark,
     "models")/best`` and the report next to it; those of earlier runs stay.
@@ -89,7 +101,7 @@ def fit_and_save_best(spark: SparkSession, base_dir: str) -> tuple[DataFrame, st
     best = report.where(F.col("is_best")).select("model").first()["model"]
     folder = new_version(f"{out}/best")
     train.save_model(models[best], folder)
-    return report, folder
+    return Comparison(report, scored, folder)
 
 
 def predict_preference(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +114,7 @@ def predict_preference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the best comparison model, reload it and score the holdout rows with it."""
-    model = train.load_model(fit_and_save_best(spark, base_dir)[1])
+    model = train.load_model(fit_and_save_best(spark, base_dir).folder)
     _, te = _sides(comparison_split(spark, base_dir))
     return train.predict(model, te, PAIR_KEYS + ["preference"])
 
@@ -136,19 +148,61 @@ def _item_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.join(lab, "track_id")
 
 
-def train_item_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """300-tree forest on the fifteen item features with a seeded 20% holdout.
+@dataclass
+class ItemClassifier:
+    """A fitted item model and how it came about."""
+
+    model: PipelineModel
+    scored: DataFrame
+    absent: list[str]  # features that the items lack
+    stratified: bool  # whether the holdout keeps the class shares
+
+
+def fit_item_classifier(items: DataFrame, trees: int = 300) -> ItemClassifier:
+    """Fit a forest on the fifteen item features of labelled items, with a seeded 20% holdout.
 
-    The holdout is stratified when both classes have two rows or more and a
-    plain seeded split otherwise. Returns the holdout report row.
+    The holdout keeps the class shares if there are two classes of two rows or
+    more. Features that ``items`` lacks are filled and take no part in splits. ``scored`` is the holdout.
     """
-    rows = _item_rows(spark, base_dir)
+    rows, absent = labels.with_item_features(items, ["track_id", "preferred"]), labels.absent_features(items)
+    stratified = True
     try:
         split = prepare.stratified_split(rows, 0.2, seed=42, label="preferred", keys=("track_id",))
     except ValueError:
-        split = prepare.random_split(rows, 0.2, seed=42, keys=("track_id",))
+        split, stratified = prepare.random_split(rows, 0.2, seed=42, keys=("track_id",)), False
     tr, te = _sides(_materialize(split))
-    model = train.fit_pipeline(tr, labels.ITEM_NUMERIC, train.forest(300, label="preferred"), "preferred",
-                               categorical=labels.ITEM_CATEGORICAL, fill=0.0)
-    scored = train.scored_holdout(model, te, "item_forest", 0, ["track_id"], "preferred")
-    return evaluate.model_report(scored)
+    # Constant columns can't split a node, but would take the place of those that can in the forest's random choices.
+    present = lambda features: [f for f in features if f not in absent]
+    model = train.fit_pipeline(tr, present(labels.ITEM_NUMERIC), train.forest(trees, label="preferred"), "preferred",
+                               categorical=present(labels.ITEM_CATEGORICAL), fill=0.0)
+    scored = _materialize(train.scored_holdout(model, te, "item_forest", 0, ["track_id"], "preferred"))
+    return ItemClassifier(model, scored, absent, stratified)
+
+
+def train_item_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """300-tree forest on the fifteen item features; returns the holdout report row."""
+    return evaluate.model_report(fit_item_classifier(_item_rows(spark, base_dir)).scored)
+
+
+def train_without_audio_features(spark: SparkSession, base_dir: str, threshold: int = 20) -> DataFrame:
+    """The item classifier on labelled items as the features stage leaves them, without audio columns.
+
+    Returns the holdout's metrics by class. What the fit had to make do with,
+    and its ROC AUC, are written next to the saved model.
+    """
+    tracks, artists, listens = _t(spark, base_dir, "tracks", "artists", "listens")
+    fitted = fit_item_classifier(labels.labelled_items(tracks, artists, listens, threshold))
+    out = output_dir(spark, "item_model")
+    train.save_model(fitted.model, new_version(f"{out}/model"))
+    facts = evaluate.roc_auc(fitted.scored).select(
+        F.lit(",".join(fitted.absent)).alias("absent_features"), F.lit(fitted.stratified).alias("stratified"), "roc_auc")
+    write_table(facts, f"{out}/training")
+    return evaluate.classification_report(fitted.scored).drop("model")
+
+
+def preference_class_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three preference models on one split, with the metrics of each class."""
+    best = fit_and_save_best(spark, base_dir)
+    write_table(evaluate.confusion_matrix(best.scored), f"{output_dir(spark, 'models')}/confusion_matrix")
+    order = F.element_at(F.create_map(*(F.lit(x) for pair in COMPARISON for x in pair)), F.col("model"))
+    return evaluate.classification_report(best.scored).select(order.alias("model_order"), "row", "precision", "recall", "f1", "support")
