@@ -10,6 +10,8 @@ partitions of the play side.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, functions as F
 
 from listenlab.functions.columns import (bool_to_int, clean_primary_artist, first_list_entry,
@@ -69,6 +71,23 @@ def labelled_items(tracks: DataFrame, artists: DataFrame, listens: DataFrame,
     return preference_labels(build_items(tracks, artists), plays, threshold)
 
 
+def label_states(tracks: DataFrame, listens: DataFrame, cutoffs: list[datetime], threshold: int = 2) -> DataFrame:
+    """Items as they were labelled at each of the ordered ``cutoffs``: from tracks fetched and plays made before it.
+
+    ``before`` is the item's label at the cut-off before, null if it was no item yet.
+    """
+    items = tracks.where("track_id is not null").groupBy("track_id").agg(F.min("fetched_at").alias("fetched"))
+    plays = dedup_listens(listens).where("track_id is not null and played_at is not null")
+    counts = plays.groupBy("track_id").agg(*(F.count_if(F.col("played_at") < F.lit(c)).alias(f"n{i}") for i, c in enumerate(cutoffs)))
+    states, before = [], F.lit(None).cast("int")
+    for i, cutoff in enumerate(cutoffs):
+        count, known = F.coalesce(f"n{i}", F.lit(0)), F.col("fetched") < F.lit(cutoff)
+        preferred = F.when(known, (count >= threshold).cast("int"))
+        states.append(F.struct(F.lit(cutoff.date()).alias("version"), count.alias("playcount"), preferred.alias("preferred"), before.alias("before")))
+        before = preferred
+    return items.join(counts, "track_id", "left").select("track_id", F.inline(F.array(*states))).where("preferred is not null")
+
+
 def taste_profile(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Mean popularity and duration of preferred items; no row if none.
 
@@ -324,3 +343,13 @@ FROM {FIRST_TRACKS} t
 LEFT JOIN {FIRST_ARTISTS} a ON a.artist_id = {RAW_ARTIST.replace("artist_ids", "t.artist_ids")}
 LEFT JOIN audio_features f ON f.track_id = t.track_id
 """
+
+LABEL_VERSIONS_SQL = """
+WITH v AS (SELECT CAST(range AS DATE) AS version FROM range(TIMESTAMP '2026-02-01', TIMESTAMP '2026-07-02', INTERVAL 1 MONTH)),
+i AS (SELECT track_id, min(fetched_at) AS fetched FROM tracks WHERE track_id IS NOT NULL GROUP BY track_id),
+p AS (SELECT DISTINCT * FROM listens),
+s AS (SELECT version, i.track_id, count(played_at) AS playcount, CAST(count(played_at) >= 2 AS INTEGER) AS preferred
+      FROM v JOIN i ON i.fetched < version::TIMESTAMP AT TIME ZONE 'UTC'
+      LEFT JOIN p ON p.track_id = i.track_id AND played_at < version::TIMESTAMP AT TIME ZONE 'UTC' GROUP BY ALL)
+SELECT version, track_id, playcount, preferred FROM s
+QUALIFY lag(preferred) OVER (PARTITION BY track_id ORDER BY version) IS DISTINCT FROM preferred"""

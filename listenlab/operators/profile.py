@@ -186,26 +186,33 @@ def kde_curve(values: DataFrame, points: int = KDE_POINTS, bins: int = BINS) ->
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair (self included) on pairwise-complete rows.
+    """Pearson r for every ordered pair of columns, as ``correlations`` without the row counts."""
+    return correlations(df, columns).drop("n")
 
-    Null with fewer than two complete rows or zero variance. Each row is
+
+def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson r and the number of rows for every ordered pair (self included) on pairwise-complete rows.
+
+    Booleans count as 1 and 0; columns that ``df`` lacks are left out. Null with fewer than two complete rows or zero variance. Each row is
     expanded into its column pairs inside the scan stage and the moments
     are aggregated per pair with fixed-size partial buffers, so only one row
     per pair and partition is shuffled.
     """
+    columns = [c for c in columns if c in df.columns]
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
     expanded = df.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
         for a, b in pairs])).alias("p")).select("p.*")
     complete = expanded.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     stats = complete.groupBy("col_a", "col_b").agg(
-        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"))
+        F.count(F.lit(1)).alias("n"), F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("r"))
     names = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
     half = names.join(stats, ["col_a", "col_b"], "left")
     mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
-    return half.unionByName(mirrored).select("col_a", "col_b", F.col("r").cast("double").alias("r"))
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
+    return half.unionByName(mirrored).select("col_a", "col_b", F.coalesce("n", F.lit(0)).alias("n"), F.col("r").cast("double").alias("r"))
 
 
 def approx_distinct_listeners(listens: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
@@ -304,3 +311,9 @@ def _corr_sql(columns: list[str]) -> str:
 
 
 CORRELATION_MATRIX_SQL = _corr_sql(AUDIO_NUMERIC)
+
+TRACK_TABLE_NUMERIC = ["duration_ms", "popularity", "explicit", *AUDIO_NUMERIC]
+_TRACK_TABLE = f"(SELECT {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in TRACK_TABLE_NUMERIC)} FROM {FIRST_TRACKS} LEFT JOIN audio_features USING (track_id))"
+CORRELATE_TRACK_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n, CASE WHEN count(DISTINCT {a}) > 1 AND count(DISTINCT {b}) > 1 THEN corr({a}, {b}) END AS r "
+    f"FROM {_TRACK_TABLE} WHERE {a} IS NOT NULL AND {b} IS NOT NULL" for a in TRACK_TABLE_NUMERIC for b in TRACK_TABLE_NUMERIC)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import artists as credits, backtest, clean, evaluate, ingest, labels, prepare, profile, recommend
+from listenlab.operators import activity, artists as credits, backtest, clean, evaluate, ingest, labels, prepare, profile, recommend
 from listenlab.sources.tables import profile_long, read_table
 
 
@@ -55,6 +55,18 @@ def track_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.track_features(tracks)
 
 
+def listening_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every listener's sessions, apart by more than 30 minutes."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return activity.listening_sessions(listens)
+
+
+def weekly_track_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 most played tracks of every week."""
+    (listens,) = _t(spark, base_dir, "listens")
+    return activity.weekly_chart(listens)
+
+
 def genre_profile_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of each listener's plays fall to each genre."""
     listens, artists = _t(spark, base_dir, "listens", "artists")
@@ -331,6 +343,12 @@ def kde_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.kde_curve(profile.distribution_values(tracks, af))
 
 
+def correlate_track_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlations of the catalogue's own numbers with the audio features."""
+    tracks, audio = _t(spark, base_dir, "tracks", "audio_features")
+    return profile.correlations(clean.dedup_tracks(tracks).join(audio, "track_id", "left"), profile.TRACK_TABLE_NUMERIC)
+
+
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairwise Pearson correlations of the numeric audio features."""
     (af,) = _t(spark, base_dir, "audio_features")

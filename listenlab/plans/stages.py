@@ -10,12 +10,16 @@ from the written files rather than from the raw inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listenlab.operators import clean, evaluate, ingest, labels, profile, recommend
 from listenlab.plans.jobs import _t
 from listenlab.session import checkpoint_dir, output_dir
 from listenlab.sources.tables import load_raw, profile_long, write_table
+from listenlab.sources.versions import write_version
 
 
 def _land(spark: SparkSession, df: DataFrame, stage: str, name: str,
@@ -75,6 +79,26 @@ def label_csv_exports(spark: SparkSession, export_dir: str, threshold: int = 2,
     return items
 
 
+# Labels are published as of midnight UTC on the first of these months.
+LABEL_CUTOFFS = [datetime(2026, month, 1, tzinfo=timezone.utc) for month in range(2, 8)]
+
+
+def publish_label_versions(spark: SparkSession, base_dir: str, cutoffs: list[datetime] = LABEL_CUTOFFS) -> DataFrame:
+    """Publish the labelled catalogue as of each cut-off; returns what each version changed.
+
+    Every version is a complete table of its own, named by its date, which
+    readers see once it is complete. A version that is published already stays.
+    """
+    tracks, listens = _t(spark, base_dir, "tracks", "listens")
+    checkpoint_dir(spark)
+    states = labels.label_states(tracks, listens, cutoffs).checkpoint()
+    home = f"{output_dir(spark, 'labels')}/{hashlib.md5(base_dir.encode()).hexdigest()[:10]}"
+    for cutoff in cutoffs:
+        version = states.where(F.col("version") == F.lit(cutoff.date()))
+        write_version(version.select("track_id", "playcount", "preferred"), home, name=str(cutoff.date()))
+    return states.where(~F.col("preferred").eqNullSafe(F.col("before"))).select("version", "track_id", "playcount", "preferred")
+
+
 def taste_profile_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored taste profile: (metric, value) rows, replacing the previous one."""
     tracks, listens = _t(spark, base_dir, "tracks", "listens")
