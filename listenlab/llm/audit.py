@@ -12,7 +12,6 @@ those few groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 from itertools import permutations
 
