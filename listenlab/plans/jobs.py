@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlab.operators import activity, artists as credits, backtest, clean, evaluate, ingest, labels, prepare, profile, recommend
+from listenlab.operators import activity, artists as credits, backtest, clean, evaluate, ingest, labels, playlists, prepare, profile, recommend
 from listenlab.sources.tables import read_table
 
 
@@ -307,6 +307,18 @@ def approx_distinct_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_distinct_listeners(listens)
 
 
+def related_tracks_from_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every track, the 20 that most often share its playlists."""
+    (responses,) = _t(spark, base_dir, "api_responses")
+    return playlists.related_tracks(responses)
+
+
+def item_preference_report_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout metrics of each model by listener, to see whether heavy listeners dominate the report."""
+    scored, rows = _t(spark, base_dir, "holdout_scores", "holdout_rows")
+    return evaluate.listener_report(scored, rows)
+
+
 # -- training preparation ---------------------------------------------------
 
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,17 +11,19 @@ keys, label, prediction, score), which the evaluation operators consume.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listenlab.operators import evaluate, labels, prepare, train
+from listenlab.operators import evaluate, labels, prepare, replays, train
 from listenlab.plans.jobs import _t
 from listenlab.session import checkpoint_dir, output_dir
 from listenlab.sources.tables import write_table
 from listenlab.sources.versions import new_version
 
 PAIR_KEYS = ["user_id", "track_id"]
+REPLAY_CUTOFF = datetime(2026, 5, 1, tzinfo=timezone.utc)
 COMPARISON = [("random_forest", 0), ("gradient_boosting", 1), ("boosted_fast", 2)]
 
 
@@ -206,3 +208,31 @@ def preference_class_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(evaluate.confusion_matrix(best.scored), f"{output_dir(spark, 'models')}/confusion_matrix")
     order = F.element_at(F.create_map(*(F.lit(x) for pair in COMPARISON for x in pair)), F.col("model"))
     return evaluate.classification_report(best.scored).select(order.alias("model_order"), "row", "precision", "recall", "f1", "support")
+
+
+def predict_replays(spark: SparkSession, base_dir: str, cutoff: datetime = REPLAY_CUTOFF) -> DataFrame:
+    """How likely a listener is to come back to a track, judged at the first play.
+
+    Learns from first plays whose outcome was known before ``cutoff`` and scores
+    those from then on whose outcome is known by now. The model and the metrics
+    on the scored rows are written under ``output_dir(spark, "replays")``. With
+    fewer than two classes to learn from there is no model, and ``probability`` is null.
+    """
+    listens, tracks, artists = _t(spark, base_dir, "listens", "tracks", "artists")
+    latest = listens.where("track_id is not null").agg(F.max("played_at").alias("latest")).first()["latest"]
+    rows = _materialize(replays.first_plays(listens, tracks, artists))
+    outcome = replays.days_after("first_played_at")
+    known = rows.where(outcome < F.lit(cutoff))
+    later = rows.where((F.col("first_played_at") >= F.lit(cutoff)) & (outcome <= F.lit(latest)))
+    columns = ["user_id", "track_id", "first_played_at", *replays.FEATURES, "replayed"]
+    if known.select("replayed").distinct().count() < 2:
+        return later.select(*columns, F.lit(None).cast("double").alias("probability"))
+    forest = train.forest(50, max_depth=4, weight_col="weight", label="replayed")
+    model = train.fit_pipeline(train.with_class_weights(known, "replayed"), replays.FEATURES, forest, "replayed")
+    out = output_dir(spark, "replays")
+    train.save_model(model, new_version(f"{out}/model"))
+    scored = _materialize(train.predict(model, later, columns))
+    judged = scored.select(F.lit("replays").alias("model"), F.col("replayed").alias("label"), "prediction", "score")
+    write_table(evaluate.classification_report(judged), f"{out}/report")
+    write_table(evaluate.roc_auc(judged), f"{out}/roc_auc")
+    return scored.select(*columns, F.col("score").alias("probability"))
