@@ -24,6 +24,8 @@ DISTRIBUTION_AUDIO = ["danceability", "energy", "valence", "acousticness", "inst
                       "liveness", "speechiness", "tempo"]
 BINS = 20
 KDE_POINTS = 200
+# Points of a density curve that one row sums up; with many more, the generated method is too long to be compiled.
+KDE_SUMS = 10
 
 
 def long_values(df: DataFrame, columns: list[str], name: str = "column",
@@ -166,23 +168,29 @@ def histogram(values: DataFrame, bins: int = BINS) -> DataFrame:
 def kde_curve(values: DataFrame, points: int = KDE_POINTS, bins: int = BINS) -> DataFrame:
     """Gaussian density on ``points`` evenly spaced x, scaled to histogram counts.
 
-    Bandwidth ``s * n^(-1/5)`` (Scott's rule). Each distinct value contributes
-    to every grid point; contributions are summed with a partial aggregate,
-    so each partition ships at most ``points`` rows per feature.
+    Bandwidth ``s * n^(-1/5)`` (Scott's rule). Each distinct value adds to every
+    point. The points are sums of one aggregate, ``KDE_SUMS`` to a row, so a
+    value becomes a few rows and a partition ships a few rows per feature.
     """
     ranges = _ranges(values).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    ranges = ranges.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
+    ranges = ranges.select("feature", "_min", ((F.col("_max") - F.col("_min")) / (points - 1)).alias("_step"),
+                           ((F.col("_max") - F.col("_min")) / bins).alias("_bw"),
+                           (F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)).alias("_h"))
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    # Each distinct value fans out into one row per evaluation point.
-    joined = spread(counts).join(F.broadcast(ranges.select("feature", "_min", "_max", "_h")), "feature")
-    joined = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / (points - 1)
-    z = (x - F.col("value")) / F.col("_h")
-    dens = F.col("_c") * F.exp(-0.5 * z * z) / (F.col("_h") * math.sqrt(2 * math.pi))
-    summed = joined.groupBy("feature", "point").agg(
-        F.sum(dens).alias("_d"), F.first(x).alias("x"), F.first((F.col("_max") - F.col("_min")) / bins).alias("_bw"))
-    return summed.select("feature", F.col("point").cast("int").alias("point"), "x",
-                         (F.col("_d") * F.col("_bw")).alias("y"))
+    # One row per feature: bounded by the number of features.
+    joined = spread(counts).join(F.broadcast(ranges), "feature")
+    start = F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(KDE_SUMS))).alias("_start")
+    # Distance from the first point of the row, and between points, in bandwidths.
+    scaled = (joined.select("feature", "_c", "_min", "_step", "_h", "value", start)
+              .select("feature", "_start", "_c", (F.col("_step") / F.col("_h")).alias("_dz"),
+                      ((F.col("_min") + F.col("_start") * F.col("_step") - F.col("value")) / F.col("_h")).alias("_z")))
+    density = lambda i: F.sum(F.col("_c") * F.exp(-0.5 * (F.col("_z") + i * F.col("_dz")) * (F.col("_z") + i * F.col("_dz"))))
+    summed = scaled.groupBy("feature", "_start").agg(*(density(i).alias(f"_{i}") for i in range(KDE_SUMS)))
+    each = summed.select("feature", "_start", F.posexplode(F.array(*(f"_{i}" for i in range(KDE_SUMS)))).alias("_i", "_d"))
+    point = F.col("_start") + F.col("_i")
+    return each.join(F.broadcast(ranges), "feature").where(point < points).select(
+        "feature", point.cast("int").alias("point"), (F.col("_min") + point * F.col("_step")).alias("x"),
+        (F.col("_d") * F.col("_bw") / (F.col("_h") * math.sqrt(2 * math.pi))).alias("y"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -215,22 +223,21 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     return half.unionByName(mirrored).select("col_a", "col_b", F.coalesce("n", F.lit(0)).alias("n"), F.col("r").cast("double").alias("r"))
 
 
-def approx_distinct_listeners(listens: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
-    """Approximate distinct listeners per track, exact for small audiences.
+def approx_distinct_listeners(listens: DataFrame, rsd: float = 0.01, exact_plays: int = 10_000, exact_below: int = 150) -> DataFrame:
+    """Distinct listeners per track, approximate only where many listeners made many plays.
 
-    A HyperLogLog++ sketch per track (``approx_count_distinct``) gives the
-    estimate; tracks estimated under ``exact_below`` are recounted exactly
-    from their distinct (track, user) pairs. ``plays`` counts every row.
+    Tracks with more than ``exact_plays`` plays, which are few, carry a
+    HyperLogLog++ sketch of relative error ``rsd``. The others, and those that
+    it puts below ``exact_below``, are counted exactly. ``plays`` counts every row.
     """
-    plays = listens.where(F.col("track_id").isNotNull())
-    est = plays.groupBy("track_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("_est"), F.count(F.lit(1)).alias("plays"))
-    small = est.where(F.col("_est") < exact_below).select("track_id")
-    exact = (plays.join(small, "track_id", "left_semi").select("track_id", "user_id").distinct()
-             .groupBy("track_id").agg(F.count("user_id").alias("_exact")))
-    out = est.join(exact, "track_id", "left")
-    return out.select("track_id", F.coalesce("_exact", "_est").cast("long").alias("listeners_est"),
-                      F.col("plays").cast("long").alias("plays"))
+    heard = listens.where(F.col("track_id").isNotNull()).select("track_id", "user_id")
+    plays = heard.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
+    often = plays.where(F.col("plays") > exact_plays).select("track_id")
+    sketched = (heard.join(often, "track_id", "left_semi").groupBy("track_id")
+                .agg(F.approx_count_distinct("user_id", rsd).alias("listeners_est")).where(F.col("listeners_est") >= exact_below))
+    exact = (heard.join(sketched.select("track_id"), "track_id", "left_anti").distinct()
+             .groupBy("track_id").agg(F.count("user_id").alias("listeners_est")))
+    return exact.unionByName(sketched).join(plays, "track_id").select("track_id", "listeners_est", "plays")
 
 
 # Oracle SQL (DuckDB dialect).
