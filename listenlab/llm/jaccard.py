@@ -10,7 +10,7 @@ Only the groups matter, so no group is expanded into all its pairs. First every
 document is compared with the lowest id that shares a prefix shingle. Shingles
 whose holders are then all in one group are done. Others are joined pairwise if
 few documents hold them. Where many do, those outside the largest group are
-compared with all in blocks, by their whole sets.
+compared with all of similar size in blocks, by their whole sets.
 
 A text with fewer words than a shingle has its whole word sequence as one
 shingle. Texts without words link with nothing, nor do rows without an id.
@@ -38,6 +38,8 @@ FEW = 24
 # Shingles repeated more often than this are split over SALTS + 1 tasks while they are counted.
 FREQUENT, SALTS = 1000, 64
 BLOCK = 512
+# Sets of these blocks are told apart by size in steps of this ratio, a little over the highest one of two similar sets.
+SIZE_STEP = 101 / PERCENT
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -204,22 +206,32 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
 def _block_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Links across groups among documents that share frequent prefix shingles.
 
-    ``rows`` has token, key, leader and component. Documents connected by such
-    shingles form a region; those outside its largest group meet all the others.
+    ``rows`` has token, key, leader, n and component. Documents connected by such
+    shingles form a region, and those of a region are split by the size of their
+    sets. Documents outside a region's largest group meet the others of their own
+    and the neighbouring sizes, in blocks; sets further apart can't be similar.
     """
     kind = texts.schema["key"].dataType.simpleString()
     regions = connected_components(rows.select(F.col("key").alias("a"), F.col("leader").alias("b")))
-    members = saved(rows.select("key", "component").distinct().join(regions.select(F.col("id").alias("key"), F.col("component").alias("region")), "key"))
-    groups = members.groupBy("region", "component").count()
-    largest = groups.groupBy("region").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.sum("count").alias("total"))
-    sized = (members.join(largest, "region").join(texts, "key")
-             .withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int"))
-             .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    size = F.floor(F.log(F.col("n")) / F.log(F.lit(SIZE_STEP))).cast("int").alias("size")
+    members = saved(rows.select("key", "component", size).distinct().join(regions.select(F.col("id").alias("key"), F.col("component").alias("region")), "key"))
+    largest = (members.groupBy("region", "component").count()
+               .groupBy("region").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
+    members = saved(members.join(largest, "region").withColumn("outside", F.col("component") != F.col("largest")).drop("largest"))
+    blocks = members.groupBy("region", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("all"),
+                                                   F.ceil(F.count_if("outside") / BLOCK).cast("int").alias("outsiders"))
+    near = blocks.select("region", F.col("size").alias("other"), *(F.col(c).alias(f"other_{c}") for c in ("all", "outsiders")),
+                         F.explode(F.array(*(F.col("size") + step for step in (-1, 0, 1)))).alias("size"))
+    meeting = members.join(blocks, ["region", "size"]).join(near, ["region", "size"]).join(texts, "key")
+
+    own = lambda count: F.pmod(F.xxhash64("key"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     columns = ["region", "key", "component", "text"]
-    outside = sized.where("component <> largest").select(*columns, F.col("own").alias("i"), every.alias("j"), F.lit(True).alias("outside"))
-    inside = sized.select(*columns, every.alias("i"), F.col("own").alias("j"), F.lit(False).alias("outside"))
-    return outside.unionByName(inside).groupBy("region", "i", "j").applyInPandas(_compare_blocks, f"a {kind}, b {kind}")
+    outside = meeting.where("outside").select(
+        *columns, F.col("size").alias("x"), own("outsiders").alias("i"), F.col("other").alias("y"), every("other_all").alias("j"), "outside")
+    inside = meeting.where("other_outsiders > 0").select(
+        *columns, F.col("other").alias("x"), every("other_outsiders").alias("i"), F.col("size").alias("y"), own("all").alias("j"), F.lit(False).alias("outside"))
+    return outside.unionByName(inside).groupBy("region", "x", "i", "y", "j").applyInPandas(_compare_blocks, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -242,7 +254,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
                    & _possible(*(F.col(c) for c in ("a.n", "a.at", "b.n", "b.at"))))
     links = (links.union(_verify(texts, pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))))
-             .union(_block_links(texts, many.select("token", "key", F.col("leader.key").alias("leader"), "component"))))
+             .union(_block_links(texts, many.select("token", "key", F.col("leader.key").alias("leader"), "n", "component"))))
     groups = saved(connected_components(links)).withColumnRenamed("id", "first")
     return (digests.join(copies, "digest", "left").join(groups, "first", "left")
             .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "first", "key").alias("component_id")))

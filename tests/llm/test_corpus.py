@@ -61,6 +61,20 @@ def test_similarity_join_equals_all_pairs(spark, monkeypatch):
     assert jaccard.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_of_stock_sentences_in_blocks(spark, monkeypatch):
+    """Made-up texts of 1 to 40 stock sentences, so that most share frequent shingles but few are similar."""
+    pick = random.Random(8)
+    stock = [" ".join(f"s{i}w{w}" for w in range(9)) for i in range(12)]
+    texts = [" ".join(pick.choice(stock) for _ in range(pick.choice([1, 2, 3, 5, 8, 20, 40]))) for _ in range(260)]
+    texts = [t + pick.choice(["", "", f" end{n}"]) for n, t in enumerate(texts)]
+    sets = {i: {tuple(w[p:p + 5]) for p in range(len(w) - 4)} for i, w in enumerate(t.split() for t in texts)}
+    want = groups_of(sets, [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    monkeypatch.setattr(jaccard, "FEW", 2)
+    for block in (16, 512):
+        monkeypatch.setattr(jaccard, "BLOCK", block)
+        assert {r["doc_id"]: r["component_id"] for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == want
+
+
 def test_similar_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 24))
