@@ -1,11 +1,10 @@
 """Structured Streaming jobs over landed responses and the play table.
 
 Each job reads its source table as a file stream, processes micro-batches
-with ``foreachBatch`` and keeps its results in partitioned Parquet tables
-through idempotent upserts. Progress lives in the query's checkpoint
-location, so a restarted job resumes after the last committed batch; a batch
-that ran but was not committed is replayed, and the upserts make the replay
-harmless. ``trigger(availableNow=True)`` processes what has landed and stops,
+with ``foreachBatch`` and appends its rows to a table that merges changes when
+it is read. Progress lives in the query's checkpoint location, so a restarted
+job resumes after the last committed batch; a batch that ran but was not
+committed is replayed, and merging makes the replay harmless. ``trigger(availableNow=True)`` processes what has landed and stops,
 which suits scheduled runs; drop it to run continuously.
 """
 
@@ -16,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listenlab.functions.columns import MICROS_PER_DAY, utc_hour_start
+from listenlab.sources.changes import ChangeTable
 from listenlab.sources.landed import play_rows, quarantine_reason
 from listenlab.sources.tables import table_path
 from listenlab.sources.upsert import read_if_exists, upsert_partitions
@@ -51,7 +51,7 @@ def stream_home(spark: SparkSession, job: str, base_dir: str) -> str:
 
 def _run(stream: DataFrame, home: str, handler) -> None:
     query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", f"{home}/checkpoint")
+             .option("checkpointLocation", f"{home}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -70,16 +70,19 @@ def _first_play(rows: DataFrame) -> DataFrame:
     return picked.select("user_id", "played_at", "track_id", *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def play_table(home: str) -> ChangeTable:
+    return ChangeTable(f"{home}/listens", "play_date", _first_play)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, home: str) -> None:
-    """One micro-batch of landed responses: quarantine, parse, upsert plays."""
+    """One micro-batch of landed responses: quarantine, parse, add plays."""
     bad = batch.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
     (bad.select("response_id", "user_id", "endpoint", "status", "reason")
      .write.mode("overwrite").parquet(f"{home}/quarantine/batch={batch_id}"))
     plays = (play_rows(batch)
              .where(F.col("track_id").isNotNull() & F.col("played_at").isNotNull())
              .withColumn("play_date", _utc_date("played_at")))
-    plays = _first_play(plays)
-    upsert_partitions(plays, f"{home}/listens", "play_date", _first_play)
+    play_table(home).append(_first_play(plays))
 
 
 def stream_ingest_recent_plays(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def stream_ingest_recent_plays(spark: SparkSession, base_dir: str) -> DataFrame:
     home = stream_home(spark, "ingest_recent_plays", base_dir)
     _run(stream_table(spark, base_dir, "api_responses"), home,
          lambda df, bid: ingest_batch(df, bid, home))
-    table = read_if_exists(spark, f"{home}/listens")
+    table = play_table(home).read(spark)
     if table is None:
         return spark.createDataFrame([], "user_id string, played_at timestamp, track_id string, "
                                          "artist_ids string, context_type string")
@@ -101,17 +104,16 @@ def _distinct_plays(rows: DataFrame) -> DataFrame:
 
 
 def hourly_batch(batch: DataFrame, batch_id: int, home: str) -> None:
-    """Add the batch's new plays and recount the hours they touch."""
-    spark = batch.sparkSession
+    """Add the batch's new plays and recount the hours of the days they touch."""
+    table = ChangeTable(f"{home}/plays", "play_date", _distinct_plays)
     plays = (batch.where(F.col("track_id").isNotNull() & F.col("played_at").isNotNull())
              .select("user_id", "played_at", "track_id")
              .withColumn("play_date", _utc_date("played_at")))
-    upsert_partitions(_distinct_plays(plays), f"{home}/plays", "play_date", _distinct_plays)
-    # Recount every (track, hour) of the touched days from the distinct plays.
-    dates = [r[0] for r in plays.select("play_date").distinct().collect()]
-    if not dates:
+    written = table.append(_distinct_plays(plays))
+    if written is None:
         return
-    stored = read_if_exists(spark, f"{home}/plays").where(F.col("play_date").isin(dates))
+    dates = [r[0] for r in written.select("play_date").distinct().collect()]
+    stored = table.read(batch.sparkSession, F.col("play_date").isin(dates))
     counts = (stored.withColumn("window_start", utc_hour_start("played_at"))
               .groupBy("play_date", "track_id", "window_start")
               .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")))
@@ -138,17 +140,19 @@ def user_track_counts(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listen_count"), F.max("played_at").alias("last_played_at")))
 
 
-def counts_batch(batch: DataFrame, batch_id: int, home: str) -> None:
-    """Upsert the updated (user, track) aggregates; they replace stored rows."""
-    rows = (batch.withColumn("preference", (F.col("listen_count") > 1).cast("int"))
-            .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")))
-    keys = rows.select("user_id", "track_id", F.lit(True).alias("_new"))
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """The latest state of every (user, track); none of its values ever falls."""
+    return rows.groupBy("user_id", "track_id", "bucket").agg(*(F.max(c).alias(c) for c in ("listen_count", "last_played_at", "preference")))
 
-    def combine(all_rows: DataFrame) -> DataFrame:
-        stale = all_rows.join(keys, ["user_id", "track_id"], "left_anti")
-        return stale.unionByName(rows)
 
-    upsert_partitions(rows, f"{home}/user_track_counts", "bucket", combine)
+def count_table(home: str) -> ChangeTable:
+    return ChangeTable(f"{home}/user_track_counts", "bucket", _latest_counts)
+
+
+def counts_batch(batch: DataFrame, batch_id: int, home: str) -> None:
+    """Add the updated (user, track) aggregates."""
+    count_table(home).append(batch.withColumn("preference", (F.col("listen_count") > 1).cast("int"))
+                             .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")))
 
 
 def stream_user_track_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,10 +161,10 @@ def stream_user_track_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = user_track_counts(stream_table(spark, base_dir, "listens"))
     query = (agg.writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: counts_batch(df, bid, home))
-             .option("checkpointLocation", f"{home}/checkpoint")
+             .option("checkpointLocation", f"{home}/progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    table = read_if_exists(spark, f"{home}/user_track_counts")
+    table = count_table(home).read(spark)
     if table is None:
         return spark.createDataFrame([], "user_id string, track_id string, listen_count bigint, "
                                          "last_played_at timestamp, preference int")

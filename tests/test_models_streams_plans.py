@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from listenlab.operators import train
 from listenlab.plans import catalogue, jobs
-from listenlab.sources.upsert import read_if_exists
 from listenlab.streaming import plays
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -79,8 +78,8 @@ def test_snapshot_merge_is_order_free_and_idempotent(spark, odd):
     catalogue.upsert_snapshots(early, f"{folder}/a")
     catalogue.upsert_snapshots(early, f"{folder}/a")
     catalogue.upsert_snapshots(tracks, f"{folder}/b")
-    a = read_if_exists(spark, f"{folder}/a").select(*tracks.columns)
-    b = read_if_exists(spark, f"{folder}/b").select(*tracks.columns)
+    a = catalogue.current_catalogue(f"{folder}/a").read(spark).select(*tracks.columns)
+    b = catalogue.current_catalogue(f"{folder}/b").read(spark).select(*tracks.columns)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() == tracks.where("track_id is not null").select("track_id").distinct().count()
 
