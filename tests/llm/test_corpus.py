@@ -75,6 +75,28 @@ def test_near_duplicates_of_stock_sentences_in_blocks(spark, monkeypatch):
         assert {r["doc_id"]: r["component_id"] for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == want
 
 
+def test_sketches_rule_out_unrelated_texts_and_no_similar_ones():
+    rng = random.Random(5)
+    for size in (3, 64, 65, 900, 5000):
+        words = [str(rng.random()) for _ in range(size * 2)]
+        own = jaccard.shingle_set(" ".join(words[:size]))
+        for start, end in ((0, size), (0, size * 6 // 5), (size // 10, size), (size, 2 * size)):
+            other = jaccard.shingle_set(" ".join(words[start:end]))
+            apart = jaccard.least_apart(jaccard._sketch(own), jaccard._sketch(other))
+            assert apart <= len(np.setxor1d(own, other))
+            if start == size >= 64:
+                assert apart * 180 > (len(own) + len(other)) * 20
+
+
+def test_only_candidates_with_close_sketches_are_compared(spark):
+    texts = [" ".join(f"w{i if n > 4 else 0}-{n}" for n in range(100)) for i in range(3)]
+    sets = [jaccard.shingle_set(t) for t in texts]
+    sketches = spark.createDataFrame([(i, len(s), bytearray(jaccard._sketch(s))) for i, s in enumerate(sets)] + [
+        (3, len(sets[0]), bytearray(jaccard._sketch(sets[0])))], "key long, n int, sketch binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (0, 3)], "a long, b long")
+    assert [tuple(r) for r in jaccard._close(pairs, sketches).collect()] == [(0, 3)]
+
+
 def test_similar_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 24))
