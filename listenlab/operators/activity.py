@@ -16,8 +16,10 @@ def listening_sessions(listens: DataFrame, gap_minutes: int = 30) -> DataFrame:
     last play and the start of its session, comes from a table of days.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    plays = (dedup_listens(listens).where("played_at is not null")
-             .select("user_id", "track_id", "played_at", F.floor(F.unix_micros("played_at") / MICROS_PER_DAY).alias("day")))
+    # Equal plays are of one day, so plays are moved once for both: to find those that repeat, and to be put in order.
+    day = F.floor(F.unix_micros("played_at") / MICROS_PER_DAY)
+    plays = (dedup_listens(listens.withColumn("day", day).where("user_id is not null and day is not null").repartition("user_id", "day"))
+             .select("user_id", "track_id", "played_at", "day"))
     in_day, by_day = Window.partitionBy("user_id", "day").orderBy("played_at"), Window.partitionBy("user_id").orderBy("day")
     plays = plays.withColumn("before", F.lag("played_at").over(in_day))
     days = plays.groupBy("user_id", "day").agg(
