@@ -45,14 +45,14 @@ def missing_lookups(listens: DataFrame, tracks: DataFrame, artists: DataFrame, b
     export names have no plays and come last.
     """
     plays = dedup_listens(listens).groupBy("track_id", "artist_ids").agg(F.count(F.lit(1)).alias("n"))
-    credited = lambda ids: F.explode(_entries(ids, ARTIST_ID_STRIP)).alias("id")
-    played = plays.where("track_id <> ''").groupBy(F.col("track_id").alias("id")).agg(F.sum("n").alias("n_plays"))
-    named = (plays.groupBy("artist_ids").agg(F.sum("n").alias("n")).select(credited("artist_ids"), "n")
-             .unionByName(tracks.select("artist_ids").distinct().select(credited("artist_ids"), F.lit(0).cast("long").alias("n")))
-             .groupBy("id").agg(F.sum("n").alias("n_plays")))
-    known = lambda table, key: table.select(F.col(key).alias("id")).where("id is not null").distinct()
-    missing = (played.join(known(tracks, "track_id"), "id", "left_anti").withColumn("entity", F.lit("track"))
-               .unionByName(named.join(known(artists, "artist_id"), "id", "left_anti").withColumn("entity", F.lit("artist"))))
+    entry = lambda entity, i: F.struct(F.lit(entity).alias("entity"), i.alias("id"))
+    credited = F.transform(F.coalesce(_entries(F.col("artist_ids"), ARTIST_ID_STRIP), F.array()), lambda i: entry("artist", i))
+    # Tracks and artists in one table, so that the plays are read and compared once.
+    named = (plays.select(F.inline(F.concat(F.array(entry("track", F.col("track_id"))), credited)), "n")
+             .unionByName(tracks.select("artist_ids").distinct().select(F.inline(credited), F.lit(0).cast("long").alias("n")))
+             .where("id <> ''").groupBy("entity", "id").agg(F.sum("n").alias("n_plays")))
+    known = lambda table, key, entity: table.select(F.lit(entity).alias("entity"), F.col(key).alias("id")).where("id is not null").distinct()
+    missing = named.join(known(tracks, "track_id", "track").unionByName(known(artists, "artist_id", "artist")), ["entity", "id"], "left_anti")
     ranked = rank_in_order(missing.withColumn("_fewer", -F.col("n_plays")), ["entity"], ["_fewer", "id"])
     return ranked.select("entity", "id", "n_plays", F.ceil(F.col("_rank") / batch).alias("batch"))
 
