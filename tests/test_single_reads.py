@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from listenlab.operators import activity, artists
+from listenlab.plans import stages
+from listenlab.sources.tables import read_table
+
+SMALL = "/root/testdata/sf0.001"
 
 
 def counted(df):
@@ -32,3 +38,12 @@ def test_plays_are_read_once(spark, job):
         assert {(r["entity"], r["id"]): r["n_plays"] for r in found} == {
             ("artist", "b"): 200, ("artist", "c"): 0} | {("track", f"t{i}"): len(range(i, 200, 7)) for i in (0, 2, 3, 4, 5, 6)}
     assert read.value == 200
+
+
+def test_preference_features_read_plays_once(spark, monkeypatch):
+    plays = spark.createDataFrame([("u", datetime(2026, 1, 1, i % 3), f"t{i % 2}") for i in range(12)], "user_id string, played_at timestamp, track_id string")
+    listens, read = counted(plays)
+    tables = {"tracks": read_table(spark, SMALL, "tracks").limit(5), "artists": read_table(spark, SMALL, "artists"), "listens": listens}
+    monkeypatch.setattr(stages, "_t", lambda spark, base_dir, *names: [tables[n] for n in names])
+    assert stages.build_preference_features(spark, "").count() == tables["tracks"].select("track_id").distinct().count()
+    assert read.value == 12
