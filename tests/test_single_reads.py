@@ -8,9 +8,6 @@ import pytest
 
 from listenlab.operators import activity, artists
 from listenlab.plans import stages
-from listenlab.sources.tables import read_table
-
-SMALL = "/root/testdata/sf0.001"
 
 
 def counted(df):
@@ -41,9 +38,12 @@ def test_plays_are_read_once(spark, job):
 
 
 def test_preference_features_read_plays_once(spark, monkeypatch):
-    plays = spark.createDataFrame([("u", datetime(2026, 1, 1, i % 3), f"t{i % 2}") for i in range(12)], "user_id string, played_at timestamp, track_id string")
+    plays = spark.createDataFrame([("u", datetime(2026, 1, 1, i), f"t{i % 2}") for i in range(12)], "user_id string, played_at timestamp, track_id string")
     listens, read = counted(plays)
-    tables = {"tracks": read_table(spark, SMALL, "tracks").limit(5), "artists": read_table(spark, SMALL, "artists"), "listens": listens}
+    tracks = spark.sql("""SELECT concat('t', id) AS track_id, 'Song' AS track_name, 'al' AS album_id, 'Album' AS album_name, '2020' AS album_release_date, 'a' AS artist_ids,
+        'Band' AS artist_names, 200000L AS duration_ms, 50 AS popularity, false AS explicit, timestamp_seconds(0) AS fetched_at FROM range(3)""")
+    artists_table = spark.sql("SELECT 'a' AS artist_id, 'Band' AS artist_name, 'rock' AS genres, 10L AS followers, 40 AS popularity_artist, timestamp_seconds(0) AS fetched_at")
+    tables = {"tracks": tracks, "artists": artists_table, "listens": listens}
     monkeypatch.setattr(stages, "_t", lambda spark, base_dir, *names: [tables[n] for n in names])
-    assert stages.build_preference_features(spark, "").count() == tables["tracks"].select("track_id").distinct().count()
+    assert {r["track_id"]: r["playcount"] for r in stages.build_preference_features(spark, "").collect()} == {"t0": 6, "t1": 6, "t2": 0}
     assert read.value == 12
