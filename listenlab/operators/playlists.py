@@ -36,11 +36,6 @@ def related_tracks(responses: DataFrame, k: int = 20, long: int = LONG) -> DataF
     totals = held.groupBy("track_id").agg(F.count(F.lit(1)).alias("n_playlists"))
     sized = held.join(sizes, "playlist_id")
 
-    short = sized.where(F.col("size") <= long).select("playlist_id", "track_id")
-    pairs = (short.withColumnRenamed("track_id", "a").join(short.withColumnRenamed("track_id", "b"), "playlist_id").where("a < b")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
-    pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
-
     lists = sized.where(F.col("size") > long).select("playlist_id", "track_id")
     members = (lists.groupBy("track_id").agg(F.md5(F.to_json(F.sort_array(F.collect_list("playlist_id")))).alias("set"))
                .join(totals, "track_id").checkpoint())
@@ -50,16 +45,25 @@ def related_tracks(responses: DataFrame, k: int = 20, long: int = LONG) -> DataF
     offers = _best(members, "set", ["n_playlists", "track_id"], k + 1).select(F.col("set").alias("y"), F.col("track_id").alias("b"), "n_playlists")
     offers = _best(shared.join(offers, "y"), "x", [F.desc("n_long"), "n_playlists", "b"], k + 1)
     offered = (members.select(F.col("track_id").alias("a"), F.col("set").alias("x")).join(offers, "x").where("a <> b")
-               .select("a", "b", F.col("n_long").alias("n")))
-
-    set_of = lambda track, name: members.select(F.col("track_id").alias(track), F.col("set").alias(name))
-    whole = (pairs.join(set_of("a", "x"), "a", "left").join(set_of("b", "y"), "b", "left").join(shared, ["x", "y"], "left")
-             .select("a", "b", (F.col("n") + F.coalesce("n_long", F.lit(0))).alias("n")))
+               .select("a", "b", F.col("n_long").alias("n"), "n_playlists"))
+
+    # Tracks bring their totals and sets along, so that the many pairs need not look them up.
+    known = totals.join(members.select("track_id", "set"), "track_id", "left")
+    short = sized.where(F.col("size") <= long).select("playlist_id", "track_id").join(known, "track_id")
+    side = lambda track, total, group: short.select("playlist_id", F.col("track_id").alias(track), F.col("n_playlists").alias(total), F.col("set").alias(group))
+    pairs = (side("a", "n_a", "x").join(side("b", "n_b", "y"), "playlist_id").where("a < b")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("n_a", "n_b", "x", "y"))))
+    apart = F.col("x").isNull() | F.col("y").isNull()
+    whole = pairs.where(apart).select("a", "b", "n", "n_a", "n_b").unionByName(
+        pairs.where(~apart).join(shared, ["x", "y"], "left").select("a", "b", (F.col("n") + F.coalesce("n_long", F.lit(0))).alias("n"), "n_a", "n_b"))
+    both = F.array(F.struct("a", "b", "n", F.col("n_b").alias("n_playlists")),
+                   F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n", F.col("n_a").alias("n_playlists")))
+    order = [F.desc("n"), "n_playlists", "b"]
     # A pair found both ways has its full count from the short playlists' side, which is the higher.
-    found = whole.unionByName(offered).groupBy("a", "b").agg(F.max("n").alias("n_shared"))
-    found = found.join(totals.withColumnRenamed("track_id", "b"), "b")
-    return _best(found, "a", [F.desc("n_shared"), "n_playlists", "b"], k).select(
-        F.col("a").alias("track_id"), "rank", F.col("b").alias("related_track_id"), "n_shared", "n_playlists")
+    found = (_best(whole.select(F.inline(both)), "a", order, k).drop("rank").unionByName(offered)
+             .groupBy("a", "b").agg(F.max("n").alias("n"), F.first("n_playlists").alias("n_playlists")))
+    return _best(found, "a", order, k).select(
+        F.col("a").alias("track_id"), "rank", F.col("b").alias("related_track_id"), F.col("n").alias("n_shared"), "n_playlists")
 
 
 RELATED_TRACKS_SQL = """
