@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from listenlab.operators import playlists
+from listenlab.operators import playlists, recommend
 
 
 def moved(df) -> int:
@@ -32,3 +32,15 @@ def test_pairs_of_tracks_move_once_before_the_ranking(spark):
     related = playlists.related_tracks(responses, 5)
     assert related.count() == 4 * 100 * 5
     assert moved(related) < 2 * pairs
+
+
+def test_pairs_of_listeners_move_once(spark):
+    """Four tracks of 100 listeners each, without a listener in common."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        listens = spark.sql("SELECT concat('u', id) AS user_id, concat('t', id % 4) AS track_id, timestamp_seconds(id) AS played_at FROM range(400)")
+        similar = recommend.user_similarity(listens)
+        assert similar.count() == 4 * 100 * 99
+        assert moved(similar) < 1.5 * 4 * 100 * 99 / 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
