@@ -1,10 +1,10 @@
-"""Pairs are many: they are moved between tasks as few times as possible. All rows are made up."""
+"""Rows are moved between tasks as few times as possible. All rows are made up."""
 
 from __future__ import annotations
 
 import json
 
-from listenlab.operators import playlists, recommend
+from listenlab.operators import playlists, prepare, recommend
 
 
 def moved(df) -> int:
@@ -44,3 +44,18 @@ def test_pairs_of_listeners_move_once(spark):
         assert moved(similar) < 1.5 * 4 * 100 * 99 / 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_splits_move_only_rows_around_the_last_test_row(spark):
+    rows = spark.sql("SELECT concat('u', id) AS user_id, concat('t', id % 7) AS track_id, CAST(id % 5 = 0 AS int) AS preference FROM range(20000)").localCheckpoint()
+    for split, share in ((prepare.random_split(rows, 0.2), 0.2), (prepare.stratified_split(rows, 0.3), 0.3)):
+        counts = {(r["preference"], r["side"]): r["count"] for r in split.groupBy("preference", "side").count().collect()}
+        assert counts[0, "test"] + counts[1, "test"] == share * 20000
+        assert moved(split) < 200
+    assert (counts[0, "test"], counts[1, "test"]) == (4800, 1200)
+
+
+def test_splits_count_repeated_rows(spark):
+    rows = spark.sql("SELECT 'u' AS user_id, 't' AS track_id, CAST(id % 2 AS int) AS preference FROM range(40)")
+    assert prepare.random_split(rows, 0.2).where("side = 'test'").count() == 8
+    assert {r["preference"]: r["count"] for r in prepare.stratified_split(rows, 0.3).where("side = 'test'").groupBy("preference").count().collect()} == {0: 6, 1: 6}
