@@ -72,3 +72,11 @@ def test_absent_features_are_reported_and_filled(spark, base):
     row = labels.conform_features(tracks, artists, audio.drop("tempo", "key")).first()
     assert (row["tempo"], row["key"], row["mode"], row["energy"]) == (0.0, "UNK", "1", 0.5)
     assert models.train_item_classifier(spark, base).count() == 1
+
+
+def test_saved_model_needs_the_training_table_once(spark, base, monkeypatch):
+    made = []
+    noted = lambda name, make: lambda *a, **named: made.append(name) or make(*a, **named)
+    monkeypatch.setattr(labels, "training_table", noted("table", labels.training_table))
+    assert models.score_with_saved_model(spark, base).count() > 0
+    assert made.count("table") == 1
