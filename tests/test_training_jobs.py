@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from listenlab.operators import evaluate, labels
+from listenlab.operators import evaluate, labels, train
 from listenlab.plans import models
 
 T0 = dt.datetime(2026, 1, 1, 8, tzinfo=dt.timezone.utc)
@@ -78,5 +78,6 @@ def test_saved_model_needs_the_training_table_once(spark, base, monkeypatch):
     made = []
     noted = lambda name, make: lambda *a, **named: made.append(name) or make(*a, **named)
     monkeypatch.setattr(labels, "training_table", noted("table", labels.training_table))
+    monkeypatch.setattr(train, "preprocessing_stage", noted("preprocessing", train.preprocessing_stage))
     assert models.score_with_saved_model(spark, base).count() > 0
-    assert made.count("table") == 1
+    assert made == ["table", "preprocessing"]
