@@ -81,3 +81,13 @@ def test_saved_model_needs_the_training_table_once(spark, base, monkeypatch):
     monkeypatch.setattr(train, "preprocessing_stage", noted("preprocessing", train.preprocessing_stage))
     assert models.score_with_saved_model(spark, base).count() > 0
     assert made == ["table", "preprocessing"]
+
+
+def test_deep_forests_remember_nodes_and_grow_the_same_trees(spark):
+    """Invented rows: a label that takes several levels to tell."""
+    rows = spark.sql("SELECT id % 17 AS a, id % 23 AS b, CAST((id % 17) * (id % 23) % 5 < 2 AS int) AS label FROM range(2000)").localCheckpoint()
+    deep = train.forest(10)
+    assert deep.getCacheNodeIds() and not train.forest(10, max_depth=4).getCacheNodeIds()
+    plain = train.forest(10).setCacheNodeIds(False)
+    trees = [train.fit_pipeline(rows, ["a", "b"], f, "label").stages[-1].toDebugString.split("\n", 1)[1] for f in (deep, plain)]
+    assert trees[0] == trees[1]
