@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from listenlab.functions.partitioning import PART_ROWS, even_parts
 from listenlab.operators import evaluate, labels, train
 from listenlab.plans import models
 
@@ -83,6 +84,16 @@ def test_saved_model_needs_the_training_table_once(spark, base, monkeypatch):
     assert made == ["table", "preprocessing"]
 
 
+def test_item_rows_are_dealt_evenly_over_all_cores(spark, base, monkeypatch):
+    cores, parts, fit = spark.sparkContext.defaultParallelism, [], train.fit_pipeline
+    monkeypatch.setattr(train, "fit_pipeline", lambda rows, *a, **named: parts.append(rows.rdd.getNumPartitions()) or fit(rows, *a, **named))
+    tracks, artists, listens = (spark.read.parquet(f"{base}/{n}.parquet") for n in ("tracks", "artists", "listens"))
+    models.fit_item_classifier(labels.labelled_items(tracks, artists, listens, 10).coalesce(1), trees=2)
+    assert parts == [cores]
+    rows = spark.range(10).withColumnRenamed("id", "track_id")
+    assert even_parts(rows, 3 * cores * PART_ROWS, "track_id").rdd.getNumPartitions() == 3 * cores
+
+
 def test_deep_forests_remember_nodes_and_grow_the_same_trees(spark):
     """Invented rows: a label that takes several levels to tell."""
     rows = spark.sql("SELECT id % 17 AS a, id % 23 AS b, CAST((id % 17) * (id % 23) % 5 < 2 AS int) AS label FROM range(2000)").localCheckpoint()
