@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -242,3 +243,15 @@ def test_one_of_repeated_rows_survives(spark):
 def test_fit_counts_finds_an_exact_sum():
     taken = mixing.fit_counts(np.array([6, 10, 15]), np.array([2, 3, 1]), 31)
     assert (np.array([6, 10, 15]) * taken).sum() == 31
+
+
+def test_counting_repeated_shingles_takes_little_memory_beside_them():
+    """Made-up sets of which neighbours share a few shingles."""
+    sets = [np.arange(n * 990, n * 990 + 1000, dtype=np.uint64) for n in range(1000)]
+    tracemalloc.start()
+    tokens, counts = jaccard.repeated_tokens(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(tokens) == 9990 and set(counts.tolist()) == {2}
+    assert peak < 1.5 * sum(s.nbytes for s in sets)
+    assert jaccard.repeated_tokens([np.zeros(0, np.uint64)] * 2)[0].size == 0
